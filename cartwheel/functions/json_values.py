@@ -9,7 +9,7 @@ with white space around it, which is decided by parsing it inside an array:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space is space, tab, line feed and carriage return; a document that
@@ -24,16 +24,48 @@ def _array(text_with_brackets: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(text_with_brackets), "$", "array<variant>")
 
 
+def computed_once(expr: Column) -> Column:
+    """``expr``, kept in its own projection so that it is evaluated once per row.
+
+    Catalyst moves filters below projections by substituting each projected
+    expression into the filter, so an expensive expression (a JSON parse) that
+    a later filter refers to would be evaluated again there, and the filter
+    could even move below a repartition meant to spread the work.  Tying the
+    value to the nondeterministic partition id keeps filters above the
+    projection; the value itself is unchanged.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)
+
+
+def json_candidates(text: Column) -> Column:
+    """Parse ``[T,null]``: the one full parse of ``text`` that :func:`single_json` inspects."""
+    return _array(F.concat(F.lit("["), text, F.lit(",null]")))
+
+
+def single_json(text: Column, candidates: Column) -> Column:
+    """The variant of ``text`` when it is exactly one JSON value, given :func:`json_candidates`."""
+    # Only text containing "null" can forge the [T,null] shape; it is parsed a second time as [T].
+    single = _array(F.concat(F.lit("["), text, F.lit("]")))
+    no_forgery = F.when(~text.contains("null"), F.lit(True)).otherwise(F.size(single) == 1)
+    exactly_one = (F.size(candidates) == 2) & F.is_variant_null(F.try_element_at(candidates, F.lit(2)))
+    return F.when(exactly_one & no_forgery, F.try_element_at(candidates, F.lit(1)))
+
+
 def strict_json(text: Column) -> Column:
     """The variant of ``text`` when it is exactly one JSON value, else null."""
-    paired = _array(F.concat(F.lit("["), text, F.lit(",null]")))
-    single = _array(F.concat(F.lit("["), text, F.lit("]")))
-    exactly_one = (
-        (F.size(paired) == 2)
-        & F.is_variant_null(F.try_element_at(paired, F.lit(2)))
-        & (~text.contains("null") | (F.size(single) == 1))
-    )
-    return F.when(exactly_one, F.try_element_at(paired, F.lit(1)))
+    return single_json(text, json_candidates(text))
+
+
+def with_json_document(df: DataFrame, text: str, out: str, objects_only: bool = False) -> DataFrame:
+    """Add ``out``, the strict variant of column ``text``, parsing each row once.
+
+    With ``objects_only`` a value that is not a JSON object gives null.
+    """
+    staged = df.withColumn(f"_{out}_candidates", computed_once(json_candidates(F.col(text))))
+    value = single_json(F.col(text), F.col(f"_{out}_candidates"))
+    if objects_only:
+        value = F.when(is_object_text(F.col(text)), value)
+    return staged.withColumn(out, value).drop(f"_{out}_candidates")
 
 
 def is_object_text(text: Column) -> Column:

@@ -5,41 +5,49 @@ object, its ``items`` key holds an array and every element of the array is an
 object with an ``id`` key.  Rejected documents get the first reason that
 applies, in this order: ``null_document``, ``invalid_json``,
 ``not_an_object``, ``no_items``, ``item_without_id``.
+
+The parse is staged over several projections (document, then items, then
+ids) so that each expensive step runs once per row even though later steps
+refer to it several times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.json_values import integral_number, is_object_text, json_text, strict_json
+from cartwheel.functions.json_values import integral_number, is_object_text, json_text, with_json_document
 
 REASONS = ("null_document", "invalid_json", "not_an_object", "no_items", "item_without_id")
 
+_TEMP = ["_pdoc", "_pitems", "_pids"]
+
 
-def purchase_document(text: Column) -> Column:
-    """Parse the document once into ``struct<reason, item_ids, payment_method, payment_status, purchase_date>``.
+def with_purchase(records: DataFrame, column: str = "purchase_history", out: str = "purchase") -> DataFrame:
+    """Add ``out``: ``struct<reason, item_ids, payment_method, payment_status, purchase_date>``.
 
     ``reason`` is null for an accepted document.  ``item_ids`` keeps one entry
     per element of ``items``: the id when it is an integral JSON number, else
     null.  The three text fields are null unless the document holds a string.
     """
-    doc = strict_json(text)
-    items = F.try_variant_get(doc, "$.items", "array<variant>")
+    text = F.col(column)
+    staged = with_json_document(records, column, "_pdoc")
+    staged = staged.withColumn("_pitems", F.try_variant_get("_pdoc", "$.items", "array<variant>"))
+    staged = staged.withColumn(
+        "_pids", F.transform("_pitems", lambda e: F.try_variant_get(e, "$.id", "variant"))
+    )
     reason = (
         F.when(text.isNull(), F.lit("null_document"))
-        .when(doc.isNull(), F.lit("invalid_json"))
+        .when(F.col("_pdoc").isNull(), F.lit("invalid_json"))
         .when(~is_object_text(text), F.lit("not_an_object"))
-        .when(items.isNull(), F.lit("no_items"))
-        .when(
-            F.exists(items, lambda e: F.try_variant_get(e, "$.id", "variant").isNull()),
-            F.lit("item_without_id"),
-        )
+        .when(F.col("_pitems").isNull(), F.lit("no_items"))
+        .when(F.exists("_pids", lambda v: v.isNull()), F.lit("item_without_id"))
     )
-    return F.struct(
+    parsed = F.struct(
         reason.alias("reason"),
-        F.transform(items, lambda e: integral_number(F.try_variant_get(e, "$.id", "variant"))).alias("item_ids"),
-        json_text(F.try_variant_get(doc, "$.payment_method", "variant")).alias("payment_method"),
-        json_text(F.try_variant_get(doc, "$.payment_status", "variant")).alias("payment_status"),
-        json_text(F.try_variant_get(doc, "$.purchase_date", "variant")).alias("purchase_date"),
+        F.transform("_pids", integral_number).alias("item_ids"),
+        json_text(F.try_variant_get("_pdoc", "$.payment_method", "variant")).alias("payment_method"),
+        json_text(F.try_variant_get("_pdoc", "$.payment_status", "variant")).alias("payment_status"),
+        json_text(F.try_variant_get("_pdoc", "$.purchase_date", "variant")).alias("purchase_date"),
     )
+    return staged.withColumn(out, parsed).drop(*_TEMP)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from cartwheel.functions.json_values import number_or_decimal_text, object_field, truncated_int
+from cartwheel.functions.json_values import number_or_decimal_text, truncated_int, with_json_document
 from cartwheel.functions.rules import default_rules
 
 # The fields a record must hold to be usable.
@@ -71,12 +71,20 @@ def extract_json_fields(df: DataFrame) -> DataFrame:
     a number or as a string holding a plain decimal number; the login count
     is truncated toward zero.  Anything else gives null.
     """
-    return df.withColumns(
+    staged = with_json_document(df, "purchase_history", "_purchase_doc", objects_only=True)
+    staged = with_json_document(staged, "login_history", "_login_doc", objects_only=True)
+    staged = staged.withColumns(
         {
-            "purchase_avg_price": number_or_decimal_text(object_field(F.col("purchase_history"), "avg_price")),
-            "login_count": truncated_int(object_field(F.col("login_history"), "login_count")),
+            "_avg_price": F.try_variant_get("_purchase_doc", "$.avg_price", "variant"),
+            "_login_count": F.try_variant_get("_login_doc", "$.login_count", "variant"),
         }
     )
+    return staged.withColumns(
+        {
+            "purchase_avg_price": number_or_decimal_text(F.col("_avg_price")),
+            "login_count": truncated_int(F.col("_login_count")),
+        }
+    ).drop("_purchase_doc", "_login_doc", "_avg_price", "_login_count")
 
 
 def any_rule(rules: dict[str, Column]) -> Column:

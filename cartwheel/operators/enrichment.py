@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.purchase import REASONS, purchase_document
+from cartwheel.functions.purchase import REASONS
+from cartwheel.functions.purchase import with_purchase as _with_purchase
 from cartwheel.session import broadcast_if_small
 
 # Upper bound on products for a broadcast lookup (about 100 bytes each).
@@ -25,8 +26,8 @@ ORDER_COLUMNS = ["items", "payment_method", "payment_status", "purchase_date", "
 
 
 def with_purchase(records: DataFrame, column: str = "purchase_history") -> DataFrame:
-    """Add ``purchase``, the parsed document struct (see :func:`purchase_document`)."""
-    return records.withColumn("purchase", purchase_document(F.col(column)))
+    """Add ``purchase``, the parsed document struct (see :mod:`cartwheel.functions.purchase`)."""
+    return _with_purchase(records, column)
 
 
 def parse_purchases(records: DataFrame, column: str = "purchase_history") -> DataFrame:

@@ -37,17 +37,17 @@ def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_json_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Records with the purchase average price and the login count added."""
-    return C.extract_json_fields(inputs.records(spark, folder))
+    return C.extract_json_fields(inputs.records_to_parse(spark, folder))
 
 
 def drop_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Records passing all six rules, with the extracted fields."""
-    return C.drop_violations(C.extract_json_fields(inputs.records(spark, folder)))
+    return C.drop_violations(C.extract_json_fields(inputs.records_to_parse(spark, folder)))
 
 
 def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Total rule hits, violating, undecided, removed and kept rows."""
-    return C.outlier_report(C.extract_json_fields(inputs.records(spark, folder)))
+    return C.outlier_report(C.extract_json_fields(inputs.records_to_parse(spark, folder)))
 
 
 def flag_age_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,13 +62,13 @@ def flag_negative_income(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_negative_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose purchase document states a negative average price."""
-    records = C.extract_json_fields(inputs.records(spark, folder))
+    records = C.extract_json_fields(inputs.records_to_parse(spark, folder))
     return C.flag(records, R.rule_negative_avg_price(), "id", "purchase_avg_price")
 
 
 def flag_negative_login_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose login document states a negative login count."""
-    records = C.extract_json_fields(inputs.records(spark, folder))
+    records = C.extract_json_fields(inputs.records_to_parse(spark, folder))
     return C.flag(records, R.rule_negative_login_count(), "id", "login_count")
 
 
@@ -134,7 +134,7 @@ def outlier_cleaning(spark: SparkSession, folder: str, output: str | None = None
     rules = R.default_rules()
     names = list(rules)
     seen, kept = _observation("rules_in"), _observation("rules_out")
-    parsed = C.extract_json_fields(inputs.records(spark, folder)).observe(
+    parsed = C.extract_json_fields(inputs.records_to_parse(spark, folder)).observe(
         seen,
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(r).alias(f"r{i}") for i, r in enumerate(rules.values())],
@@ -163,7 +163,7 @@ def cleaning_chain(spark: SparkSession, folder: str, output: str | None = None)
     stage are observed on the deduplicated rows during the write.
     """
     output = output or fresh_dir(spark, "cleaning_chain")
-    records = inputs.records(spark, folder)
+    records = inputs.records_to_parse(spark, folder)
     columns = records.columns
     rules = R.default_rules()
     before, stages = _observation("chain_in"), _observation("chain_stages")

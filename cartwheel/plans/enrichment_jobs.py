@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import enrichment as E
 from cartwheel.plans import inputs
-from cartwheel.session import fresh_dir
+from cartwheel.session import fresh_dir, spread
 from cartwheel.sources.files import read_orders_jsonl, scan_parquet_tree, write_jsonl, write_parquet
 
 log = logging.getLogger("cartwheel.jobs")
@@ -35,23 +35,23 @@ def index_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted purchase documents as item ids, payment, status and date."""
-    return E.parse_purchases(inputs.records(spark, folder))
+    return E.parse_purchases(inputs.records_to_parse(spark, folder))
 
 
 def purchase_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose purchase document cannot become an order, with the reason."""
-    return E.purchase_rejects(inputs.records(spark, folder))
+    return E.purchase_rejects(inputs.records_to_parse(spark, folder))
 
 
 def matched_purchase_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchased item matching a catalog product, with the catalog's fields."""
-    accepted = E.parse_purchases(inputs.records(spark, folder))
+    accepted = E.parse_purchases(inputs.records_to_parse(spark, folder))
     return E.matched_items(accepted, inputs.product_index(spark, folder), keep=["id"])
 
 
 def purchase_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per enrichment outcome: order, no match or each reject reason."""
-    return E.purchase_outcomes(inputs.records(spark, folder), inputs.product_index(spark, folder))
+    return E.purchase_outcomes(inputs.records_to_parse(spark, folder), inputs.product_index(spark, folder))
 
 
 def enrich(spark: SparkSession, records: DataFrame, index: DataFrame, output: str) -> DataFrame:
@@ -70,7 +70,7 @@ def enrich(spark: SparkSession, records: DataFrame, index: DataFrame, output: st
 def order_enrichment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn every record below the records folder into an order of matched products."""
     output = output or fresh_dir(spark, "order_enrichment")
-    records = scan_parquet_tree(spark, f"{folder.rstrip('/')}/user_records.parquet")
+    records = spread(scan_parquet_tree(spark, f"{folder.rstrip('/')}/user_records.parquet"))
     return enrich(spark, records, inputs.product_index(spark, folder), output)
 
 
@@ -81,14 +81,14 @@ def clean_then_enrich_orders(spark: SparkSession, folder: str, output: str | Non
     stable table instead of recomputing the deduplication shuffle.
     """
     output = output or fresh_dir(spark, "clean_then_enrich")
-    write_parquet(C.clean_records(inputs.records(spark, folder)), f"{output}/clean_records")
+    write_parquet(C.clean_records(inputs.records_to_parse(spark, folder)), f"{output}/clean_records")
     cleaned = spark.read.parquet(f"{output}/clean_records")
     return enrich(spark, cleaned, inputs.product_index(spark, folder), output)
 
 
 def records_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders built from the raw records, not written anywhere."""
-    return E.build_orders(inputs.records(spark, folder), inputs.product_index(spark, folder))
+    return E.build_orders(inputs.records_to_parse(spark, folder), inputs.product_index(spark, folder))
 
 
 def records_matched_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def records_matched_items(spark: SparkSession, folder: str) -> DataFrame:
     Every matched item belongs to an order, so item-level counts need no
     regrouping into orders.
     """
-    accepted = E.with_purchase(inputs.records(spark, folder)).filter(F.col("purchase.reason").isNull()).select(
+    accepted = E.with_purchase(inputs.records_to_parse(spark, folder)).filter(F.col("purchase.reason").isNull()).select(
         "purchase.item_ids", "purchase.payment_method", "purchase.payment_status", "purchase.purchase_date"
     )
     return E.matched_items(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.catalog import classify_catalog, index_catalog
 from cartwheel.sources.catalog import read_catalog
+from cartwheel.session import spread
 from cartwheel.sources.files import load_table
 
 
@@ -13,6 +14,11 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "user_records")
 
 
+def records_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The records spread over the cluster's cores, for jobs that parse their JSON documents."""
+    return spread(records(spark, folder))
+
+
 def orders(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "enriched_orders")
 

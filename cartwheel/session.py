@@ -54,3 +54,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).agg(F.count(F.lit(1))).first()[0]
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    CPU-heavy row work such as JSON parsing runs one task per input split,
+    and a small table stored as one row group is a single split.  Only when
+    the input has fewer partitions than that is it round-robined; a large
+    input read in many splits is returned untouched, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
