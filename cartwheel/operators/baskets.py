@@ -1,67 +1,57 @@
 """Basket analytics: which major categories are bought together.
 
-Every order is reduced inside its row to its basket, the sorted set of its
-items' major categories.  Orders are then counted per distinct basket: with
-eight categories there are at most 256 baskets, so the one shuffle of the job
-moves a few hundred partial counts whatever the number of orders, and a hot
-basket is absorbed by map-side aggregation.  Counts, pair counts, support,
-confidence, rules and frequent itemsets are all derived from that histogram.
+Every order is reduced inside its row to its basket, the sorted set of the
+English names of its items' major categories.  Orders are then counted per
+distinct basket: with eight categories there are at most 256 baskets, so the
+one shuffle of the job moves a few hundred partial counts whatever the number
+of orders, and a hot basket is absorbed by map-side aggregation.  Counts, pair
+counts, support, confidence, rules and frequent itemsets all derive from that
+histogram.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators import labels as L
+from cartwheel.operators.labels import CATEGORY, Labels
 from cartwheel.operators.shaping import densify, ratio
-from cartwheel.session import broadcast_if_small
 
-# Upper bound on distinct baskets that may be broadcast back onto orders.
-MAX_BASKETS = 1_000_000
 
+def basket(labels: Labels, items: str = "items") -> Column:
+    """Distinct English major categories of an order's items, sorted by code point.
 
-def raw_basket(items: str = "items") -> Column:
-    """Distinct major-category labels of an order's items, sorted."""
-    return F.array_sort(F.array_distinct(F.transform(items, lambda x: x["major_category"])))
-
+    A major category the dictionary lacks stops the job, naming it.
+    """
+    majors = F.array_distinct(F.transform(items, lambda x: x["major_category"]))
+    return F.array_sort(F.array_distinct(F.transform(majors, lambda m: labels.translate(m, CATEGORY))))
 
-def basket_names(raw_baskets: DataFrame, label_names: DataFrame) -> DataFrame:
-    """Map each distinct raw basket (``raw``) to its sorted English basket (``basket``).
 
-    A label missing from the dictionary stops the job, naming it.
-    """
-    exploded = raw_baskets.select("raw", F.explode("raw").alias("_basket_label"))
-    named = L.translate(exploded, "_basket_label", label_names, L.CATEGORY, "_basket_english")
-    english = named.groupBy("raw").agg(F.array_sort(F.collect_set("_basket_english")).alias("basket"))
-    empty = raw_baskets.filter(F.size("raw") == 0).select("raw", F.col("raw").alias("basket"))
-    return english.unionByName(empty)
+def order_baskets(orders: DataFrame, labels: Labels) -> DataFrame:
+    """One row per order: ``shard, categories, item_count``; computed inside each row."""
+    keep = [c for c in ("shard",) if c in orders.columns]
+    return orders.select(*keep, basket(labels).alias("categories"), "item_count")
 
 
-def order_baskets(orders: DataFrame, label_names: DataFrame) -> DataFrame:
-    """One row per order: ``shard, categories, item_count``.
+def basket_histogram(orders: DataFrame, labels: Labels) -> DataFrame:
+    """Orders per distinct basket: ``basket array<string>, orders bigint``.
 
-    ``categories`` holds the distinct English category names of the order's
-    items, sorted.  Translation joins the few distinct raw baskets, not the
-    orders, against the dictionary and broadcasts the result back.
+    Orders without items keep an empty basket so that they still count
+    towards the number of orders.
     """
-    with_raw = orders.select(*[c for c in ("shard",) if c in orders.columns], raw_basket().alias("raw"), "item_count")
-    mapping = basket_names(with_raw.select("raw").distinct(), label_names)
-    mapping = broadcast_if_small(mapping, MAX_BASKETS)
-    out = with_raw.join(mapping, "raw", "left")
-    keep = [c for c in ("shard",) if c in orders.columns]
-    return out.select(*keep, F.col("basket").alias("categories"), "item_count")
+    return orders.groupBy(basket(labels).alias("basket")).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def basket_histogram(orders: DataFrame, label_names: DataFrame) -> DataFrame:
-    """Orders per distinct English basket: ``basket array<string>, orders bigint``.
+def basket_histogram_of_items(items: DataFrame, labels: Labels, key: str = "_row") -> DataFrame:
+    """Basket histogram of orders given as item rows (``key``, ``major_category``).
 
-    Orders whose items are all empty keep an empty basket so they still count
-    towards the number of orders.
+    Items of one order come from one task, so the grouping by ``key`` is
+    combined map-side and shuffles one partial basket per order.
     """
-    raw = orders.groupBy(raw_basket().alias("raw")).agg(F.count(F.lit(1)).alias("orders"))
-    named = raw.join(basket_names(raw.select("raw"), label_names), "raw", "left")
-    return named.groupBy("basket").agg(F.sum("orders").alias("orders"))
+    baskets = items.groupBy(key).agg(
+        F.array_sort(F.collect_set(labels.translate(F.col("major_category"), CATEGORY))).alias("basket")
+    )
+    return baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def order_total(hist: DataFrame) -> Column:
@@ -86,24 +76,29 @@ def category_pair_counts(hist: DataFrame) -> DataFrame:
     return pairs.groupBy("category_a", "category_b").agg(F.sum("orders").cast("long").alias("orders"))
 
 
-def category_metrics(hist: DataFrame, label_names: DataFrame) -> DataFrame:
+def category_metrics(hist: DataFrame, labels: Labels) -> DataFrame:
     """All ordered category pairs with counts, support and confidence.
 
     Columns: ``antecedent, consequent, both, antecedent_orders, support,
     confidence``.  Support is ``both / N``; confidence is ``both`` over the
-    orders holding the antecedent, 0 when there are none.
+    orders holding the antecedent (the pair of the antecedent with itself),
+    0 when there are none.
     """
     pairs = category_pair_counts(hist).select(
         F.col("category_a").alias("antecedent"), F.col("category_b").alias("consequent"), F.col("orders").alias("both")
     )
-    full = L.grid(label_names, L.CATEGORY, L.CATEGORY, "antecedent", "consequent")
+    full = labels.grid(CATEGORY, CATEGORY, "antecedent", "consequent")
     dense = densify(pairs, full, ["antecedent", "consequent"], {"both": 0})
-    singles = category_counts(hist).select(
-        F.col("category").alias("antecedent"), F.col("orders").alias("antecedent_orders")
+    own = F.max(F.when(F.col("antecedent") == F.col("consequent"), F.col("both"))).over(
+        Window.partitionBy("antecedent")
     )
-    dense = dense.join(singles, "antecedent", "left").fillna({"antecedent_orders": 0})
     n = order_total(hist)
     return dense.select(
+        "antecedent",
+        "consequent",
+        "both",
+        F.coalesce(own, F.lit(0)).alias("antecedent_orders"),
+    ).select(
         "antecedent",
         "consequent",
         "both",
@@ -143,17 +138,15 @@ def frequent_itemsets(hist: DataFrame, min_support: float = 0.02) -> DataFrame:
 
     Categories that are not frequent on their own cannot be in a frequent set,
     so they are removed from each basket first (the intersection keeps the
-    basket's sorted order).  The remaining subsets of each
-    distinct basket are then enumerated and their order counts summed; the work
-    depends on the number of distinct baskets, not on the number of orders.
+    basket's sorted order).  The remaining subsets of each distinct basket are
+    then enumerated and their order counts summed; the work depends on the
+    number of distinct baskets, not on the number of orders.
     """
     n = order_total(hist)
     singles = category_counts(hist).filter(F.col("orders") >= F.lit(min_support) * n)
     keep = singles.agg(F.collect_set("category")).scalar()
     pruned = (
         hist.select(F.array_intersect("basket", keep).alias("basket"), "orders")
-        .groupBy("basket")
-        .agg(F.sum("orders").alias("orders"))
         .filter(F.size("basket") > 0)
     )
     masks = pruned.select(

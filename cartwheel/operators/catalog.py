@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.session import broadcast_if_small
 
 OTHER = "其他"  # the major category given to a minor category the taxonomy lacks
-MAX_TAXONOMY_ROWS = 100_000
+# Taxonomies up to this size are applied as an in-row literal map; larger ones by a join.
+MAX_TAXONOMY_MAP = 10_000
 
 
 def taxonomy(category_map: DataFrame) -> DataFrame:
@@ -22,13 +22,18 @@ def classify_catalog(entries: DataFrame, category_map: DataFrame, default: str =
     """Add ``major_category`` to each catalog entry by exact match on its category.
 
     Case, spaces and full-width forms matter.  A null or unknown category
-    gets ``default``.
+    gets ``default``.  A taxonomy of bounded size becomes a literal map
+    applied inside each row; a larger one is joined.
     """
-    tax = broadcast_if_small(
-        taxonomy(category_map).select(F.col("minor_category").alias("_minor"), F.col("major_category").alias("_major")),
-        MAX_TAXONOMY_ROWS,
-    )
-    joined = entries.join(tax, entries["category"] == tax["_minor"], "left")
+    tax = taxonomy(category_map)
+    rows = tax.limit(MAX_TAXONOMY_MAP + 1).collect()
+    if len(rows) <= MAX_TAXONOMY_MAP:
+        pairs = sorted((r["minor_category"], r["major_category"]) for r in rows if r["minor_category"] is not None)
+        mapping = F.create_map(*[F.lit(x) for pair in pairs for x in pair]) if pairs else None
+        major = F.try_element_at(mapping, F.col("category")) if mapping is not None else F.lit(None)
+        return entries.withColumn("major_category", F.coalesce(major, F.lit(default)))
+    named = tax.select(F.col("minor_category").alias("_minor"), F.col("major_category").alias("_major"))
+    joined = entries.join(named, entries["category"] == named["_minor"], "left")
     return joined.withColumn("major_category", F.coalesce(F.col("_major"), F.lit(default))).drop("_minor", "_major")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.purchase import REASONS
 from cartwheel.functions.purchase import with_purchase as _with_purchase
-from cartwheel.session import broadcast_if_small
+from cartwheel.session import broadcast_if_small, ensure_checkpoint_dir
 
 # Upper bound on products for a broadcast lookup (about 100 bytes each).
 MAX_BROADCAST_PRODUCTS = 2_000_000
@@ -47,13 +47,14 @@ def purchase_rejects(records: DataFrame, column: str = "purchase_history") -> Da
 
 
 def lookup(index: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
-    """The product lookup, hinted for broadcast only below ``max_rows`` products."""
-    return broadcast_if_small(
-        index.select(
-            F.col("id").alias("product_id"), "category", "price", "major_category"
-        ),
-        max_rows,
-    )
+    """The product lookup, hinted for broadcast only below ``max_rows`` products.
+
+    The lookup is checkpointed first, so the catalog document is parsed once
+    for both the size check and the join.
+    """
+    ensure_checkpoint_dir(index.sparkSession)
+    stored = index.select(F.col("id").alias("product_id"), "category", "price", "major_category").checkpoint(eager=True)
+    return broadcast_if_small(stored, max_rows)
 
 
 def matched_items(accepted: DataFrame, index: DataFrame, keep: list[str] | None = None) -> DataFrame:

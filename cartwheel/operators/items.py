@@ -1,9 +1,11 @@
 """Item-level analytics: payments, refunds, seasonality, high-value items, best sellers.
 
-Item counts are first aggregated on the raw labels and dates of the orders, so
-label translation and date reading run over a small histogram (labels x days)
-instead of every item.  Payment and refund support divide an *item* count by
-the number of *orders*, so support can exceed 1.
+Payment, refund state and quarter are read once per order and the category
+once per item, inside the row; a single aggregation then builds the item
+histogram (payment x refund state x quarter x category x high-value flag, a
+few thousand cells at most), from which every result derives.  Payment and
+refund support divide an *item* count by the number of *orders*, so support
+can exceed 1.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import strict_day, strict_quarter
-from cartwheel.operators import labels as L
+from cartwheel.operators.labels import CATEGORY, PAYMENT, REFUND, Labels
 from cartwheel.operators.shaping import densify, ratio
 
 HIGH_VALUE = 5000.0
@@ -24,52 +26,60 @@ def explode_items(orders: DataFrame) -> DataFrame:
     return orders.select(*keep, F.inline("items"))
 
 
-def order_items(orders: DataFrame, label_names: DataFrame) -> DataFrame:
+def order_items(orders: DataFrame, labels: Labels) -> DataFrame:
     """One row per purchased item with English category, payment, refund state and quarter.
 
     Unknown major or payment labels, and purchase dates that do not read as
     ``yyyy-M-d``, stop the job naming the value.  Statuses that are not refund
     states give a null ``refund_status``.
     """
-    items = explode_items(orders)
-    items = L.translate(items, "major_category", label_names, L.CATEGORY, "category_en")
-    items = L.translate(items, "payment_method", label_names, L.PAYMENT, "payment")
-    items = L.translate(items, "payment_status", label_names, L.REFUND, "refund_status", strict=False)
-    return items.select(
+    per_order = orders.select(
+        "shard",
+        labels.translate(F.col("payment_method"), PAYMENT).alias("payment"),
+        labels.translate(F.col("payment_status"), REFUND, strict=False).alias("refund_status"),
+        strict_quarter(F.col("purchase_date")).alias("quarter"),
+        F.explode("items").alias("item"),
+    )
+    return per_order.select(
         "shard",
-        F.col("category_en").alias("category"),
-        "price",
+        labels.translate(F.col("item.major_category"), CATEGORY).alias("category"),
+        F.col("item.price").alias("price"),
         "payment",
         "refund_status",
-        strict_quarter(F.col("purchase_date")).alias("quarter"),
+        "quarter",
     )
 
 
-def item_histogram(orders: DataFrame, label_names: DataFrame, threshold: float = HIGH_VALUE) -> DataFrame:
+def item_histogram(orders: DataFrame, labels: Labels, threshold: float = HIGH_VALUE) -> DataFrame:
     """Items per payment, refund state, quarter, category and high-value flag.
 
     Columns: ``payment, refund_status, quarter, category, high_value, items``.
     ``high_value`` marks items priced strictly above ``threshold``.
     """
-    return histogram_of_items(explode_items(orders), label_names, threshold)
+    per_order = orders.select(
+        labels.translate(F.col("payment_method"), PAYMENT).alias("payment"),
+        labels.translate(F.col("payment_status"), REFUND, strict=False).alias("refund_status"),
+        strict_quarter(F.col("purchase_date")).alias("quarter"),
+        F.explode("items").alias("item"),
+    )
+    return per_order.groupBy(
+        "payment",
+        "refund_status",
+        "quarter",
+        labels.translate(F.col("item.major_category"), CATEGORY).alias("category"),
+        (F.col("item.price") > F.lit(threshold)).alias("high_value"),
+    ).agg(F.count(F.lit(1)).alias("items"))
 
 
-def histogram_of_items(items: DataFrame, label_names: DataFrame, threshold: float = HIGH_VALUE) -> DataFrame:
+def histogram_of_items(items: DataFrame, labels: Labels, threshold: float = HIGH_VALUE) -> DataFrame:
     """:func:`item_histogram` over item rows carrying their order's payment, status and date."""
-    raw = items.groupBy(
-        "payment_method",
-        "payment_status",
-        "purchase_date",
-        "major_category",
+    return items.groupBy(
+        labels.translate(F.col("payment_method"), PAYMENT).alias("payment"),
+        labels.translate(F.col("payment_status"), REFUND, strict=False).alias("refund_status"),
+        strict_quarter(F.col("purchase_date")).alias("quarter"),
+        labels.translate(F.col("major_category"), CATEGORY).alias("category"),
         (F.col("price") > F.lit(threshold)).alias("high_value"),
     ).agg(F.count(F.lit(1)).alias("items"))
-    named = L.translate(raw, "major_category", label_names, L.CATEGORY, "category")
-    named = L.translate(named, "payment_method", label_names, L.PAYMENT, "payment")
-    named = L.translate(named, "payment_status", label_names, L.REFUND, "refund_status", strict=False)
-    named = named.withColumn("quarter", strict_quarter(F.col("purchase_date")))
-    return named.groupBy("payment", "refund_status", "quarter", "category", "high_value").agg(
-        F.sum("items").cast("long").alias("items")
-    )
 
 
 def order_count(orders: DataFrame) -> Column:
@@ -93,33 +103,30 @@ def refund_category_counts(hist: DataFrame) -> DataFrame:
     return _attribute_counts(refunds, "status", "status_items")
 
 
-def attribute_metrics(
-    counts: DataFrame, label_names: DataFrame, attribute: str, kind: str, total: str, n: Column
-) -> DataFrame:
+def attribute_metrics(counts: DataFrame, labels: Labels, attribute: str, kind: str, total: str, n: Column) -> DataFrame:
     """Dense attribute-to-category table: ``attribute, category, items, support, confidence``.
 
     Support is ``items / N`` (orders); confidence is the category's share of
     the attribute's items, 0 when the attribute has none.
     """
-    full = L.grid(label_names, kind, L.CATEGORY, attribute, "category")
-    dense = densify(counts.drop(total), full, [attribute, "category"], {"items": 0})
-    totals = counts.select(attribute, total).distinct()
-    dense = dense.join(totals, attribute, "left").fillna({total: 0})
+    full = labels.grid(kind, CATEGORY, attribute, "category")
+    dense = densify(counts, full, [attribute, "category"], {"items": 0, total: 0})
+    totals = F.max(total).over(Window.partitionBy(attribute))
     return dense.select(
         attribute,
         "category",
         "items",
         ratio(F.col("items"), n).alias("support"),
-        ratio(F.col("items"), F.col(total)).alias("confidence"),
+        ratio(F.col("items"), totals).alias("confidence"),
     )
 
 
-def payment_metrics(hist: DataFrame, label_names: DataFrame, n: Column) -> DataFrame:
-    return attribute_metrics(payment_category_counts(hist), label_names, "payment", L.PAYMENT, "payment_items", n)
+def payment_metrics(hist: DataFrame, labels: Labels, n: Column) -> DataFrame:
+    return attribute_metrics(payment_category_counts(hist), labels, "payment", PAYMENT, "payment_items", n)
 
 
-def refund_metrics(hist: DataFrame, label_names: DataFrame, n: Column) -> DataFrame:
-    return attribute_metrics(refund_category_counts(hist), label_names, "status", L.REFUND, "status_items", n)
+def refund_metrics(hist: DataFrame, labels: Labels, n: Column) -> DataFrame:
+    return attribute_metrics(refund_category_counts(hist), labels, "status", REFUND, "status_items", n)
 
 
 def attribute_rules(metrics: DataFrame, attribute: str, name: str, min_support: float, min_confidence: float) -> DataFrame:
@@ -135,11 +142,7 @@ def attribute_rules(metrics: DataFrame, attribute: str, name: str, min_support:
 
 def high_value_payments(hist: DataFrame) -> DataFrame:
     """High-value items per payment method; payments without any are absent."""
-    return (
-        hist.filter(F.col("high_value"))
-        .groupBy("payment")
-        .agg(F.sum("items").cast("long").alias("items"))
-    )
+    return hist.filter(F.col("high_value")).groupBy("payment").agg(F.sum("items").cast("long").alias("items"))
 
 
 def preferred_payment(high_value: DataFrame) -> DataFrame:
@@ -147,14 +150,15 @@ def preferred_payment(high_value: DataFrame) -> DataFrame:
     return high_value.orderBy(F.desc("items"), F.asc("payment")).limit(1)
 
 
-def quarterly_category_counts(hist: DataFrame, label_names: DataFrame) -> DataFrame:
+def quarterly_category_counts(hist: DataFrame, labels: Labels) -> DataFrame:
     """Items per quarter (years pooled) and category, all quarter x category cells present."""
     counts = hist.groupBy(F.col("quarter").alias("Quarter"), F.col("category").alias("Category")).agg(
         F.sum("items").cast("long").alias("Count")
     )
-    cats = L.names(label_names, L.CATEGORY, "Category")
-    quarters = cats.select(F.explode(F.sequence(F.lit(1), F.lit(4))).alias("Quarter"), "Category")
-    return densify(counts, quarters, ["Quarter", "Category"], {"Count": 0}).select("Quarter", "Category", "Count")
+    cells = labels.spark.createDataFrame(
+        [(q, c) for q in range(1, 5) for c in labels.names(CATEGORY)], "Quarter int, Category string"
+    )
+    return densify(counts, cells, ["Quarter", "Category"], {"Count": 0}).select("Quarter", "Category", "Count")
 
 
 def quarter_totals(hist: DataFrame) -> DataFrame:
@@ -162,27 +166,26 @@ def quarter_totals(hist: DataFrame) -> DataFrame:
     return hist.groupBy(F.col("quarter")).agg(F.sum("items").cast("long").alias("items"))
 
 
-def daily_category_counts(orders: DataFrame, label_names: DataFrame) -> DataFrame:
+def category_item_counts(items: Column, labels: Labels) -> Column:
+    """Per order: array of ``struct<category, n>``, items per English category of the order."""
+    majors = F.array_distinct(F.transform(items, lambda x: x["major_category"]))
+    return F.transform(
+        majors,
+        lambda m: F.struct(
+            labels.translate(m, CATEGORY).alias("category"),
+            F.size(F.filter(items, lambda x: x["major_category"] == m)).alias("n"),
+        ),
+    )
+
+
+def daily_category_counts(orders: DataFrame, labels: Labels) -> DataFrame:
     """Items and orders per purchase day and English category."""
     per_order = orders.select(
-        "purchase_date",
-        F.explode(
-            F.transform(
-                F.array_distinct(F.transform("items", lambda x: x["major_category"])),
-                lambda m: F.struct(
-                    m.alias("major_category"),
-                    F.size(F.filter("items", lambda x: x["major_category"] == m)).alias("n"),
-                ),
-            )
-        ).alias("c"),
-    ).select("purchase_date", "c.major_category", "c.n")
-    raw = per_order.groupBy("purchase_date", "major_category").agg(
-        F.sum("n").cast("long").alias("items"), F.count(F.lit(1)).alias("orders")
+        strict_day(F.col("purchase_date")).alias("day"),
+        F.inline(category_item_counts(F.col("items"), labels)),
     )
-    named = L.translate(raw, "major_category", label_names, L.CATEGORY, "category")
-    named = named.withColumn("day", strict_day(F.col("purchase_date")))
-    return named.groupBy("day", "category").agg(
-        F.sum("items").cast("long").alias("items"), F.sum("orders").cast("long").alias("orders")
+    return per_order.groupBy("day", "category").agg(
+        F.sum("n").cast("long").alias("items"), F.count(F.lit(1)).alias("orders")
     )
 
 
@@ -190,7 +193,9 @@ def top_products(orders: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products with most purchased items; ties by product id ascending.
 
     ``orders`` counts order rows holding the product at least once: an item
-    counts there only at the first position of its id in the order.
+    counts there only at the first position of its id in the order.  The
+    ranking keeps ``k`` rows per partition before merging (a top-k, not a
+    full sort).
     """
     items = orders.select(
         F.posexplode("items").alias("pos", "item"), F.transform("items", lambda x: x["id"]).alias("ids")
@@ -214,12 +219,14 @@ def top_products(orders: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def item_price_quantiles(orders: DataFrame, label_names: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def item_price_quantiles(orders: DataFrame, labels: Labels, accuracy: int = 10_000) -> DataFrame:
     """Exact item count and approximate median and 90th percentile price per category.
 
     ``accuracy`` bounds the rank error of each quantile by ``n / accuracy``.
     """
-    items = L.translate(explode_items(orders), "major_category", label_names, L.CATEGORY, "category")
+    items = orders.select(F.explode("items").alias("item")).select(
+        labels.translate(F.col("item.major_category"), CATEGORY).alias("category"), F.col("item.price").alias("price")
+    )
     stats = items.groupBy("category").agg(
         F.count(F.lit(1)).alias("items"),
         F.percentile_approx("price", [0.5, 0.9], accuracy).alias("q"),

@@ -2,98 +2,68 @@
 
 The dictionary table has columns ``label, kind, english`` with kinds
 ``category`` (major categories), ``payment`` (payment methods) and ``refund``
-(refund states).  Dictionaries are small, so they are broadcast once their size
-is checked; translation happens after aggregation wherever the result allows.
+(refund states).  A dictionary is small configuration: it is read once, its
+size checked, and turned into a literal map so that translation happens inside
+each row, with no join and no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from itertools import chain
 
-from cartwheel.session import broadcast_if_small
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CATEGORY = "category"
 PAYMENT = "payment"
 REFUND = "refund"
 
-# Upper bound on a label dictionary that may be broadcast.
+# Upper bound on the entries of one label dictionary.
 MAX_DICTIONARY_ROWS = 10_000
 
 
-def dictionary(label_names: DataFrame, kind: str) -> DataFrame:
-    """``label, english`` pairs of one kind."""
-    return label_names.filter(F.col("kind") == kind).select("label", "english")
+class Labels:
+    """The label dictionaries of one ``label_names`` table, read once."""
+
+    def __init__(self, label_names: DataFrame):
+        rows = label_names.select("label", "kind", "english").limit(MAX_DICTIONARY_ROWS + 1).collect()
+        if len(rows) > MAX_DICTIONARY_ROWS:
+            raise ValueError(f"label dictionary holds more than {MAX_DICTIONARY_ROWS} entries")
+        self.spark: SparkSession = label_names.sparkSession
+        self.by_kind: dict[str, dict[str, str]] = {}
+        for r in rows:
+            self.by_kind.setdefault(r["kind"], {})[r["label"]] = r["english"]
+
+    def names(self, kind: str) -> list[str]:
+        """Sorted English names of one kind."""
+        return sorted(set(self.by_kind.get(kind, {}).values()))
+
+    def mapping(self, kind: str) -> Column:
+        """Literal map from label to English name for one kind."""
+        entries = self.by_kind.get(kind, {})
+        if not entries:
+            return F.create_map().cast("map<string,string>")
+        return F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(entries.items()))])
+
+    def translate(self, label: Column, kind: str, strict: bool = True) -> Column:
+        """English name of ``label``; a missing label stops the job naming it, or gives null."""
+        english = F.try_element_at(self.mapping(kind), label)
+        if not strict:
+            return english
+        return F.when(english.isNotNull(), english).otherwise(unknown_label(kind, label))
+
+    def to_label(self, english: Column, kind: str) -> Column:
+        """The dictionary label whose English name is ``english``."""
+        entries = {v: k for k, v in sorted(self.by_kind.get(kind, {}).items())}
+        m = F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(entries.items()))])
+        return F.try_element_at(m, english)
+
+    def grid(self, row_kind: str, col_kind: str, row: str, col: str) -> DataFrame:
+        """Every pair of an English name of ``row_kind`` with one of ``col_kind``."""
+        return self.spark.createDataFrame(
+            [(a, b) for a in self.names(row_kind) for b in self.names(col_kind)], f"{row} string, {col} string"
+        )
 
 
 def unknown_label(kind: str, label: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"unknown {kind} label: "), F.coalesce(label, F.lit("NULL"))))
-
-
-def translate(
-    df: DataFrame,
-    column: str,
-    label_names: DataFrame,
-    kind: str,
-    out: str,
-    strict: bool = True,
-) -> DataFrame:
-    """Add ``out``, the English name of ``column`` for labels of ``kind``.
-
-    Strict translation stops the job naming the first label the dictionary
-    lacks (a null label included); lenient translation gives null instead.
-    """
-    names = broadcast_if_small(
-        dictionary(label_names, kind).select(
-            F.col("label").alias("_dict_label"), F.col("english").alias("_dict_english")
-        ),
-        MAX_DICTIONARY_ROWS,
-    )
-    joined = df.join(names, df[column] == names["_dict_label"], "left")
-    english = F.col("_dict_english")
-    if strict:
-        english = F.when(english.isNotNull(), english).otherwise(unknown_label(kind, F.col(column)))
-    return joined.withColumn(out, english).drop("_dict_label", "_dict_english")
-
-
-def domains(label_names: DataFrame, *kinds: str) -> DataFrame:
-    """One row holding, per kind, the sorted array of its English names (column = kind)."""
-    return label_names.agg(
-        *[
-            F.array_sort(F.collect_set(F.when(F.col("kind") == k, F.col("english")))).alias(k)
-            for k in kinds
-        ]
-    )
-
-
-def grid(label_names: DataFrame, row_kind: str, col_kind: str, row: str, col: str) -> DataFrame:
-    """Every pair of an English name of ``row_kind`` with one of ``col_kind``."""
-    d = domains(label_names, *dict.fromkeys([row_kind, col_kind]))
-    return d.select(F.explode(row_kind).alias(row), F.col(col_kind).alias("_cols")).select(
-        row, F.explode("_cols").alias(col)
-    )
-
-
-def names(label_names: DataFrame, kind: str, out: str) -> DataFrame:
-    """The English names of one kind as a one-column frame."""
-    return dictionary(label_names, kind).select(F.col("english").alias(out)).distinct()
-
-
-def english_names(label_names: DataFrame, kind: str) -> list[str]:
-    """The sorted English names of one kind, for naming result columns.
-
-    The dictionary is read only up to :data:`MAX_DICTIONARY_ROWS` names.
-    """
-    rows = dictionary(label_names, kind).select("english").distinct().limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"more than {MAX_DICTIONARY_ROWS} {kind} labels")
-    return sorted(r["english"] for r in rows)
-
-
-def to_labels(df: DataFrame, column: str, label_names: DataFrame, kind: str, out: str) -> DataFrame:
-    """Add ``out``, the dictionary label whose English name is in ``column``."""
-    back = broadcast_if_small(
-        dictionary(label_names, kind).select(F.col("english").alias("_en"), F.col("label").alias(out)),
-        MAX_DICTIONARY_ROWS,
-    )
-    return df.join(back, df[column] == back["_en"], "left").drop("_en")

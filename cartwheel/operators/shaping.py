@@ -10,9 +10,10 @@ def densify(sparse: DataFrame, full: DataFrame, keys: list[str], fill: dict[str,
     """Complete ``sparse`` over every key combination of ``full``, filling the gaps.
 
     ``full`` comes from the configured label domains, so labels never seen in
-    the data still get a row.
+    the data still get a row.  ``sparse`` is an aggregate over those same
+    domains, so its size is bounded by ``full`` and it is broadcast.
     """
-    out = full.join(sparse, keys, "left")
+    out = full.join(F.broadcast(sparse), keys, "left")
     return out.fillna(fill) if fill else out
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 INCOME_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_distinct(df: DataFrame, column: str = "id", rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values of ``column``.
+def approx_distinct(df: DataFrame, column: str = "id", lg_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct non-null values of ``column``.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.005 keeps a
-    2% error bound at four standard deviations.  The sketch merges map-side,
-    so a hot value costs nothing extra.
+    With ``2**lg_k`` buckets the relative standard error is about
+    ``1.04 / sqrt(2**lg_k)``: 0.4% at the default, so a 2% bound holds at
+    five standard errors.  Sketches merge map-side, so a hot value costs
+    nothing extra, and the sketch is a single binary buffer.
     """
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias("distinct_customers"))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double").alias("distinct_customers"))
 
 
 def approx_quantiles(

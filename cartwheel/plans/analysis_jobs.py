@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets as B
 from cartwheel.operators import items as I
-from cartwheel.operators import labels as L
+from cartwheel.operators.labels import CATEGORY, PAYMENT, REFUND, Labels
 from cartwheel.operators import models as M
 from cartwheel.operators.shaping import percent, to_matrix
 from cartwheel.plans import inputs
@@ -34,16 +34,16 @@ RULE_SCHEMAS = {
 }
 
 
-def _load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.orders(spark, folder), inputs.label_names(spark, folder)
+def _load(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
+    return inputs.orders(spark, folder), Labels(inputs.label_names(spark, folder))
 
 
-def _baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
     orders, names = _load(spark, folder)
     return B.basket_histogram(orders, names), names
 
 
-def _items(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _items(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels, DataFrame]:
     orders, names = _load(spark, folder)
     return I.item_histogram(orders, names), names, orders
 
@@ -75,7 +75,7 @@ def category_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return B.category_pair_counts(hist)
 
 
-def _category_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _category_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
     hist, names = _baskets(spark, folder)
     return B.category_metrics(hist, names), names
 
@@ -108,13 +108,13 @@ def focus_associations(spark: SparkSession, folder: str) -> DataFrame:
 def category_support_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """8 x 8 category support table."""
     metrics, names = _category_metrics(spark, folder)
-    return to_matrix(metrics, "antecedent", "consequent", "support", L.english_names(names, L.CATEGORY))
+    return to_matrix(metrics, "antecedent", "consequent", "support", names.names(CATEGORY))
 
 
 def category_confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """8 x 8 category confidence table."""
     metrics, names = _category_metrics(spark, folder)
-    return to_matrix(metrics, "antecedent", "consequent", "confidence", L.english_names(names, L.CATEGORY))
+    return to_matrix(metrics, "antecedent", "consequent", "confidence", names.names(CATEGORY))
 
 
 def frequent_category_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +144,7 @@ def payment_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return I.payment_category_counts(hist)
 
 
-def _payment_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _payment_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
     hist, names, orders = _items(spark, folder)
     return I.payment_metrics(hist, names, I.order_count(orders)), names
 
@@ -171,13 +171,13 @@ def payment_rules(spark: SparkSession, folder: str, output: str | None = None) -
 def payment_support_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """7 x 8 payment support table."""
     metrics, names = _payment_metrics(spark, folder)
-    return to_matrix(metrics, "payment", "category", "support", L.english_names(names, L.CATEGORY))
+    return to_matrix(metrics, "payment", "category", "support", names.names(CATEGORY))
 
 
 def payment_confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """7 x 8 payment confidence table."""
     metrics, names = _payment_metrics(spark, folder)
-    return to_matrix(metrics, "payment", "category", "confidence", L.english_names(names, L.CATEGORY))
+    return to_matrix(metrics, "payment", "category", "confidence", names.names(CATEGORY))
 
 
 def refund_category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +186,7 @@ def refund_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return I.refund_category_counts(hist)
 
 
-def _refund_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _refund_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
     hist, names, orders = _items(spark, folder)
     return I.refund_metrics(hist, names, I.order_count(orders)), names
 
@@ -213,19 +213,22 @@ def refund_rules(spark: SparkSession, folder: str, output: str | None = None) ->
 def refund_support_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """2 x 8 refund support table."""
     metrics, names = _refund_metrics(spark, folder)
-    return to_matrix(metrics, "status", "category", "support", L.english_names(names, L.CATEGORY))
+    return to_matrix(metrics, "status", "category", "support", names.names(CATEGORY))
 
 
 def refund_confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """2 x 8 refund confidence table."""
     metrics, names = _refund_metrics(spark, folder)
-    return to_matrix(metrics, "status", "category", "confidence", L.english_names(names, L.CATEGORY))
+    return to_matrix(metrics, "status", "category", "confidence", names.names(CATEGORY))
 
 
-def _association_report(metrics: DataFrame, names: DataFrame, attribute: str, kind: str, header: str) -> DataFrame:
+def _association_report(metrics: DataFrame, names: Labels, attribute: str, kind: str, header: str) -> DataFrame:
     """Published layout: Chinese labels, support with two decimals and confidence as whole percent."""
-    named = L.to_labels(metrics, "category", names, L.CATEGORY, "商品类别")
-    named = L.to_labels(named, attribute, names, kind, header)
+    named = metrics.select(
+        "*",
+        names.to_label(F.col("category"), CATEGORY).alias("商品类别"),
+        names.to_label(F.col(attribute), kind).alias(header),
+    )
     return named.orderBy(F.desc("support"), "商品类别", header).select(
         "商品类别",
         header,
@@ -237,13 +240,13 @@ def _association_report(metrics: DataFrame, names: DataFrame, attribute: str, ki
 def payment_association_report(spark: SparkSession, folder: str) -> DataFrame:
     """Payment-category associations with Chinese labels and percentages."""
     metrics, names = _payment_metrics(spark, folder)
-    return _association_report(metrics, names, "payment", L.PAYMENT, "支付方式")
+    return _association_report(metrics, names, "payment", PAYMENT, "支付方式")
 
 
 def refund_association_report(spark: SparkSession, folder: str) -> DataFrame:
     """Refund-category associations with Chinese labels and percentages."""
     metrics, names = _refund_metrics(spark, folder)
-    return _association_report(metrics, names, "status", L.REFUND, "退款类型")
+    return _association_report(metrics, names, "status", REFUND, "退款类型")
 
 
 def high_value_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +306,7 @@ def purchase_analysis(spark: SparkSession, folder: str, output: str | None = Non
     baskets = B.basket_histogram(orders, names).checkpoint(eager=True)
     items = I.item_histogram(orders, names).checkpoint(eager=True)
     n = B.order_total(baskets)
-    categories = L.english_names(names, L.CATEGORY)
+    categories = names.names(CATEGORY)
 
     cat = B.category_metrics(baskets, names)
     pay = I.payment_metrics(items, names, n)

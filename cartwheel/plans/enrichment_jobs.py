@@ -91,15 +91,23 @@ def records_orders(spark: SparkSession, folder: str) -> DataFrame:
     return E.build_orders(inputs.records_to_parse(spark, folder), inputs.product_index(spark, folder))
 
 
-def records_matched_items(spark: SparkSession, folder: str) -> DataFrame:
+def records_matched_items(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
     """Matched items of the raw records with their order's payment, status and date.
 
     Every matched item belongs to an order, so item-level counts need no
-    regrouping into orders.
+    regrouping into orders.  ``keep=["_row"]`` adds a per-record key for
+    callers that regroup items by order.
     """
-    accepted = E.with_purchase(inputs.records_to_parse(spark, folder)).filter(F.col("purchase.reason").isNull()).select(
-        "purchase.item_ids", "purchase.payment_method", "purchase.payment_status", "purchase.purchase_date"
-    )
-    return E.matched_items(
-        accepted, inputs.product_index(spark, folder), keep=["payment_method", "payment_status", "purchase_date"]
+    accepted = (
+        E.with_purchase(inputs.records_to_parse(spark, folder))
+        .filter(F.col("purchase.reason").isNull())
+        .select(
+            F.monotonically_increasing_id().alias("_row"),
+            "purchase.item_ids",
+            "purchase.payment_method",
+            "purchase.payment_status",
+            "purchase.purchase_date",
+        )
     )
+    fields = ["payment_method", "payment_status", "purchase_date", *(keep or [])]
+    return E.matched_items(accepted, inputs.product_index(spark, folder), keep=fields)

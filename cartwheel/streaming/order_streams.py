@@ -1,7 +1,8 @@
 """Running order analytics as enriched order shards arrive.
 
-State is kept per raw label (and quarter or day), a few dozen to a few
-thousand keys however many orders arrive.  No watermark is set: orders that
+Labels are translated inside each row, and state is kept per category (and
+quarter or day): a few dozen to a few thousand keys however many orders
+arrive.  No watermark is set: orders that
 arrive late still count in their own quarter or day.  Each micro-batch
 publishes the complete, translated result by overwriting one folder, which
 makes a replayed batch harmless.
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import strict_day, strict_quarter
-from cartwheel.operators import labels as L
-from cartwheel.operators.baskets import raw_basket
+from cartwheel.operators.baskets import basket
+from cartwheel.operators.items import category_item_counts
+from cartwheel.operators.labels import CATEGORY, Labels
 from cartwheel.operators.shaping import densify
 from cartwheel.plans import inputs
 from cartwheel.session import fresh_dir
@@ -54,19 +56,16 @@ def category_counts_stream(
 ) -> DataFrame:
     """Running orders per major category; returns the latest published result."""
     output, checkpoint = _folders(spark, "category_counts_stream", output, checkpoint)
-    names = inputs.label_names(spark, folder)
+    labels = Labels(inputs.label_names(spark, folder))
     counts = (
         orders_stream(spark, folder, files_per_batch)
-        .select(F.explode(raw_basket()).alias("major_category"))
-        .groupBy("major_category")
+        .select(F.explode(basket(labels)).alias("category"))
+        .groupBy("category")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        named = L.translate(batch, "major_category", names, L.CATEGORY, "category")
-        named.groupBy("category").agg(F.sum("orders").cast("long").alias("orders")).write.mode(
-            "overwrite"
-        ).parquet(f"{output}/result")
+        batch.write.mode("overwrite").parquet(f"{output}/result")
 
     run(counts, publish, checkpoint)
     return spark.read.parquet(f"{output}/result")
@@ -78,20 +77,19 @@ def quarterly_counts_stream(
 ) -> DataFrame:
     """Running items per quarter and category, all 32 cells; late orders included."""
     output, checkpoint = _folders(spark, "quarterly_counts_stream", output, checkpoint)
-    names = inputs.label_names(spark, folder)
+    labels = Labels(inputs.label_names(spark, folder))
     counts = (
         orders_stream(spark, folder, files_per_batch)
         .select(strict_quarter(F.col("purchase_date")).alias("Quarter"), F.explode("items").alias("item"))
-        .groupBy("Quarter", F.col("item.major_category").alias("major_category"))
+        .groupBy("Quarter", labels.translate(F.col("item.major_category"), CATEGORY).alias("Category"))
         .agg(F.count(F.lit(1)).alias("Count"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        named = L.translate(batch, "major_category", names, L.CATEGORY, "Category")
-        sparse = named.groupBy("Quarter", "Category").agg(F.sum("Count").cast("long").alias("Count"))
-        cats = L.names(names, L.CATEGORY, "Category")
-        cells = cats.select(F.explode(F.sequence(F.lit(1), F.lit(4))).alias("Quarter"), "Category")
-        densify(sparse, cells, ["Quarter", "Category"], {"Count": 0}).select("Quarter", "Category", "Count").write.mode(
+        cells = spark.createDataFrame(
+            [(q, c) for q in range(1, 5) for c in labels.names(CATEGORY)], "Quarter int, Category string"
+        )
+        densify(batch, cells, ["Quarter", "Category"], {"Count": 0}).select("Quarter", "Category", "Count").write.mode(
             "overwrite"
         ).parquet(f"{output}/result")
 
@@ -105,28 +103,19 @@ def daily_category_item_counts(
 ) -> DataFrame:
     """Items and orders per purchase day and category, in event-time daily windows."""
     output, checkpoint = _folders(spark, "daily_category_item_counts", output, checkpoint)
-    names = inputs.label_names(spark, folder)
+    labels = Labels(inputs.label_names(spark, folder))
     per_order = orders_stream(spark, folder, files_per_batch).select(
         strict_day(F.col("purchase_date")).cast("timestamp").alias("purchased"),
-        F.explode(
-            F.transform(
-                F.array_distinct(F.transform("items", lambda x: x["major_category"])),
-                lambda m: F.struct(
-                    m.alias("major_category"),
-                    F.size(F.filter("items", lambda x: x["major_category"] == m)).alias("n"),
-                ),
-            )
-        ).alias("c"),
+        F.inline(category_item_counts(F.col("items"), labels)),
     )
-    counts = per_order.groupBy(F.window("purchased", "1 day"), F.col("c.major_category").alias("major_category")).agg(
-        F.sum("c.n").cast("long").alias("items"), F.count(F.lit(1)).alias("orders")
+    counts = per_order.groupBy(F.window("purchased", "1 day"), "category").agg(
+        F.sum("n").cast("long").alias("items"), F.count(F.lit(1)).alias("orders")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        named = L.translate(batch, "major_category", names, L.CATEGORY, "category")
-        named.groupBy(F.to_date(F.col("window.start")).alias("day"), "category").agg(
-            F.sum("items").cast("long").alias("items"), F.sum("orders").cast("long").alias("orders")
-        ).write.mode("overwrite").parquet(f"{output}/result")
+        batch.select(F.to_date(F.col("window.start")).alias("day"), "category", "items", "orders").write.mode(
+            "overwrite"
+        ).parquet(f"{output}/result")
 
     run(counts, publish, checkpoint)
     return spark.read.parquet(f"{output}/result")
