@@ -72,24 +72,34 @@ def matched_items(accepted: DataFrame, index: DataFrame, keep: list[str] | None
     )
 
 
-def build_orders(records: DataFrame, index: DataFrame, column: str = "purchase_history") -> DataFrame:
-    """Orders from accepted records having at least one catalog match.
+def parsed_purchases(records: DataFrame, column: str = "purchase_history") -> DataFrame:
+    """One row per record: ``_row`` key, ``id``, the reject ``reason`` and the parsed fields.
 
-    ``items`` holds the matched items in their original order with the
-    catalog's category, price and major category; repeated items are kept.
+    The document text is kept only for rejected rows, which need it; this is
+    the one parse that :func:`rejects_of` and :func:`orders_of` share.
     """
-    accepted = (
-        with_purchase(records, column)
-        .filter(F.col("purchase.reason").isNull())
-        .select(
-            F.monotonically_increasing_id().alias("_row"),
-            "purchase.item_ids",
-            "purchase.payment_method",
-            "purchase.payment_status",
-            "purchase.purchase_date",
-        )
+    parsed = with_purchase(records, column)
+    return parsed.select(
+        F.monotonically_increasing_id().alias("_row"),
+        "id",
+        F.when(F.col("purchase.reason").isNotNull(), F.col(column)).alias(column),
+        "purchase.reason",
+        "purchase.item_ids",
+        "purchase.payment_method",
+        "purchase.payment_status",
+        "purchase.purchase_date",
     )
+
+
+def rejects_of(parsed: DataFrame, column: str = "purchase_history") -> DataFrame:
+    """The rejected rows of :func:`parsed_purchases`: ``id``, the document and the reason."""
+    return parsed.filter(F.col("reason").isNotNull()).select("id", column, "reason")
+
+
+def orders_of(parsed: DataFrame, index: DataFrame) -> DataFrame:
+    """Orders from the accepted rows of :func:`parsed_purchases` (see :func:`build_orders`)."""
     fields = ["_row", "payment_method", "payment_status", "purchase_date"]
+    accepted = parsed.filter(F.col("reason").isNull()).select(*fields, "item_ids")
     matched = matched_items(accepted, index, keep=fields)
     nested = matched.groupBy(*fields).agg(
         F.array_sort(
@@ -112,6 +122,15 @@ def build_orders(records: DataFrame, index: DataFrame, column: str = "purchase_h
     )
 
 
+def build_orders(records: DataFrame, index: DataFrame, column: str = "purchase_history") -> DataFrame:
+    """Orders from accepted records having at least one catalog match.
+
+    ``items`` holds the matched items in their original order with the
+    catalog's category, price and major category; repeated items are kept.
+    """
+    return orders_of(parsed_purchases(records, column), index)
+
+
 def purchase_outcomes(records: DataFrame, index: DataFrame, column: str = "purchase_history") -> DataFrame:
     """How each record fares: ``order``, ``no_match`` or its reject reason; all outcomes present.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import enrichment as E
 from cartwheel.plans import inputs
-from cartwheel.session import fresh_dir, spread
+from cartwheel.session import ensure_checkpoint_dir, fresh_dir, spread
 from cartwheel.sources.files import read_orders_jsonl, scan_parquet_tree, write_jsonl, write_parquet
 
 log = logging.getLogger("cartwheel.jobs")
@@ -58,11 +58,14 @@ def enrich(spark: SparkSession, records: DataFrame, index: DataFrame, output: st
     """Write orders as JSON Lines to ``output/orders`` and rejects to ``output/rejects``.
 
     Rejected records are kept as a dataset with their reason rather than
-    printed, so none is lost however many there are.  Returns the written
-    orders.
+    printed, so none is lost however many there are.  The documents are
+    parsed once into a checkpoint that both outputs read.  Returns the
+    written orders.
     """
-    write_parquet(E.purchase_rejects(records), f"{output}/rejects")
-    write_jsonl(E.build_orders(records, index), f"{output}/orders")
+    ensure_checkpoint_dir(spark)
+    parsed = E.parsed_purchases(records).checkpoint(eager=True)
+    write_parquet(E.rejects_of(parsed), f"{output}/rejects")
+    write_jsonl(E.orders_of(parsed, index), f"{output}/orders")
     log.info("enrichment written to %s/orders, rejects to %s/rejects", output, output)
     return read_orders_jsonl(spark, f"{output}/orders")
 
@@ -70,7 +73,7 @@ def enrich(spark: SparkSession, records: DataFrame, index: DataFrame, output: st
 def order_enrichment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn every record below the records folder into an order of matched products."""
     output = output or fresh_dir(spark, "order_enrichment")
-    records = spread(scan_parquet_tree(spark, f"{folder.rstrip('/')}/user_records.parquet"))
+    records = spread(scan_parquet_tree(spark, f"{folder.rstrip('/')}/user_records.parquet"), "purchase_history")
     return enrich(spark, records, inputs.product_index(spark, folder), output)
 
 

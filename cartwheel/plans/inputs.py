@@ -16,7 +16,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_to_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The records spread over the cluster's cores, for jobs that parse their JSON documents."""
-    return spread(records(spark, folder))
+    return spread(records(spark, folder), "purchase_history", "login_history")
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:

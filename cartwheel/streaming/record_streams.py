@@ -59,9 +59,10 @@ def enrichment_stream(
 ) -> DataFrame:
     """Enrich arriving records into orders; quarantine rejects with their reason.
 
-    Each micro-batch writes its orders and rejects to folders named by batch
-    id, replacing them if the batch is replayed after a failure, so every
-    record contributes exactly once.  The product lookup is checkpointed once
+    Each micro-batch is parsed once (kept only while the batch is written),
+    then writes its orders and rejects to folders named by batch id,
+    replacing them if the batch is replayed after a failure, so every record
+    contributes exactly once.  The product lookup is checkpointed once
     and reused by every batch.
     """
     output = output or fresh_dir(spark, "enrichment_stream")
@@ -70,10 +71,14 @@ def enrichment_stream(
     index = inputs.product_index(spark, folder).checkpoint(eager=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        E.purchase_rejects(batch).write.mode("overwrite").parquet(f"{output}/rejects/batch-{batch_id:09d}")
-        E.build_orders(batch, index).write.mode("overwrite").option("ignoreNullFields", False).json(
-            f"{output}/orders/batch-{batch_id:09d}"
-        )
+        parsed = E.parsed_purchases(batch).persist()
+        try:
+            E.rejects_of(parsed).write.mode("overwrite").parquet(f"{output}/rejects/batch-{batch_id:09d}")
+            E.orders_of(parsed, index).write.mode("overwrite").option("ignoreNullFields", False).json(
+                f"{output}/orders/batch-{batch_id:09d}"
+            )
+        finally:
+            parsed.unpersist()
 
     run(records_stream(spark, folder, files_per_batch), publish, checkpoint, mode="append")
     return spark.read.schema(ORDER_SCHEMA).json(f"{output}/orders/batch-*")
