@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from cartwheel.functions.json_values import number_or_decimal_text, truncated_int, with_json_document
+from cartwheel.functions.json_values import computed_once, number_or_decimal_text, truncated_int, with_json_document
 from cartwheel.functions.rules import default_rules
 
 # The fields a record must hold to be usable.
@@ -81,8 +81,8 @@ def extract_json_fields(df: DataFrame) -> DataFrame:
     )
     return staged.withColumns(
         {
-            "purchase_avg_price": number_or_decimal_text(F.col("_avg_price")),
-            "login_count": truncated_int(F.col("_login_count")),
+            "purchase_avg_price": computed_once(number_or_decimal_text(F.col("_avg_price"))),
+            "login_count": computed_once(truncated_int(F.col("_login_count"))),
         }
     ).drop("_purchase_doc", "_login_doc", "_avg_price", "_login_count")
 
