@@ -45,6 +45,22 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def dedup_report(df: DataFrame) -> DataFrame:
+    """``rows_before, rows_after, removed_rows, removed_share`` of :func:`drop_duplicate_rows`.
+
+    One shuffle: rows are counted per distinct row (combined map-side), then
+    both totals come from those counts.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    stats = per_row.agg(F.sum("_copies").alias("rows_before"), F.count(F.lit(1)).alias("rows_after"))
+    return stats.select(
+        F.coalesce(F.col("rows_before"), F.lit(0)).cast("long").alias("rows_before"),
+        "rows_after",
+        (F.coalesce(F.col("rows_before"), F.lit(0)) - F.col("rows_after")).cast("long").alias("removed_rows"),
+        share(F.col("rows_before") - F.col("rows_after"), F.col("rows_before")).alias("removed_share"),
+    )
+
+
 def drop_missing(df: DataFrame, columns=REQUIRED) -> DataFrame:
     """Rows holding every required field (NaN income counts as missing)."""
     return df.filter(complete(df, columns))
@@ -109,7 +125,7 @@ def drop_violations(df: DataFrame, rules: dict[str, Column] | None = None, on_un
     return df.filter(~any_rule(rules))
 
 
-def rule_hits(df: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
+def rule_violation_counts(df: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """Per rule: ``rule, hits, hit_share``; a row can hit several rules."""
     rules = rules or default_rules()
     names = list(rules)

@@ -17,6 +17,11 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in scan order, or in ``order_by`` order when given."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -37,3 +37,25 @@ def to_matrix(long: DataFrame, row: str, column: str, value: str, columns: list[
 def percent(value: Column, decimals: int) -> Column:
     """A fraction written as a percentage with ``decimals`` decimals, e.g. ``22.24%``."""
     return F.format_string(f"%.{decimals}f%%", value * 100.0)
+
+
+def association_report(
+    metrics: DataFrame, labels, attribute: str, kind: str, header: str, category_kind: str = "category"
+) -> DataFrame:
+    """The published layout of an association table.
+
+    Chinese labels of the category (``商品类别``) and of ``attribute``
+    (column ``header``), support as a percentage with two decimals and
+    confidence as a whole percentage, highest support first.
+    """
+    named = metrics.select(
+        "*",
+        labels.to_label(F.col("category"), category_kind).alias("商品类别"),
+        labels.to_label(F.col(attribute), kind).alias(header),
+    )
+    return named.orderBy(F.desc("support"), "商品类别", header).select(
+        "商品类别",
+        header,
+        percent(F.col("support"), 2).alias("支持度(%)"),
+        percent(F.col("confidence"), 0).alias("置信度(%)"),
+    )

@@ -16,7 +16,7 @@ from cartwheel.operators import baskets as B
 from cartwheel.operators import items as I
 from cartwheel.operators.labels import CATEGORY, PAYMENT, REFUND, Labels
 from cartwheel.operators import models as M
-from cartwheel.operators.shaping import percent, to_matrix
+from cartwheel.operators.shaping import association_report, percent, to_matrix
 from cartwheel.plans import inputs
 from cartwheel.session import ensure_checkpoint_dir, fresh_dir
 from cartwheel.sources.files import write_csv
@@ -222,16 +222,18 @@ def refund_confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return to_matrix(metrics, "status", "category", "confidence", names.names(CATEGORY))
 
 
-def _association_report(metrics: DataFrame, names: Labels, attribute: str, kind: str, header: str) -> DataFrame:
-    """Published layout: Chinese labels, support with two decimals and confidence as whole percent."""
-    named = metrics.select(
+def category_association_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The published category table: from Electronics to each other category, Chinese labels, percentages."""
+    metrics, names = _category_metrics(spark, folder)
+    focus = metrics.filter((F.col("antecedent") == "Electronics") & (F.col("consequent") != "Electronics"))
+    named = focus.select(
         "*",
-        names.to_label(F.col("category"), CATEGORY).alias("商品类别"),
-        names.to_label(F.col(attribute), kind).alias(header),
+        names.to_label(F.col("antecedent"), CATEGORY).alias("主商品类别"),
+        names.to_label(F.col("consequent"), CATEGORY).alias("关联商品类别"),
     )
-    return named.orderBy(F.desc("support"), "商品类别", header).select(
-        "商品类别",
-        header,
+    return named.orderBy(F.desc("support"), "关联商品类别").select(
+        "主商品类别",
+        "关联商品类别",
         percent(F.col("support"), 2).alias("支持度(%)"),
         percent(F.col("confidence"), 0).alias("置信度(%)"),
     )
@@ -240,13 +242,13 @@ def _association_report(metrics: DataFrame, names: Labels, attribute: str, kind:
 def payment_association_report(spark: SparkSession, folder: str) -> DataFrame:
     """Payment-category associations with Chinese labels and percentages."""
     metrics, names = _payment_metrics(spark, folder)
-    return _association_report(metrics, names, "payment", PAYMENT, "支付方式")
+    return association_report(metrics, names, "payment", PAYMENT, "支付方式")
 
 
 def refund_association_report(spark: SparkSession, folder: str) -> DataFrame:
     """Refund-category associations with Chinese labels and percentages."""
     metrics, names = _refund_metrics(spark, folder)
-    return _association_report(metrics, names, "status", REFUND, "退款类型")
+    return association_report(metrics, names, "status", REFUND, "退款类型")
 
 
 def high_value_payments(spark: SparkSession, folder: str) -> DataFrame:

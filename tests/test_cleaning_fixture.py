@@ -76,7 +76,7 @@ def test_outlier_report(records):
 
 
 def test_rule_hits_name_each_rule_once(records):
-    hits = {r["rule"]: r["hits"] for r in C.rule_hits(C.extract_json_fields(records)).collect()}
+    hits = {r["rule"]: r["hits"] for r in C.rule_violation_counts(C.extract_json_fields(records)).collect()}
     assert hits == {name: 1 for name in R.default_rules()}
 
 
@@ -101,6 +101,13 @@ def test_duplicates_need_every_column_equal(spark, records):
     assert deduped.count() == 14  # the copies of 1 and of 13 (NaN income) go; the other phone stays
 
 
+def test_dedup_report_counts_in_one_pass(spark, records):
+    extra = spark.createDataFrame([record(1), record(2, phone_number="555-0199"), record(13)], SCHEMA)
+    r = C.dedup_report(records.unionByName(extra)).first().asDict()
+    assert r == {"rows_before": 16, "rows_after": 14, "removed_rows": 2, "removed_share": pytest.approx(2 / 16)}
+    assert P.count_rows(records).first()["rows"] == 13
+
+
 def test_cleaning_is_idempotent(records):
     once = C.clean_records(records)
     twice = C.clean_records(once.select(*FIELDS))
