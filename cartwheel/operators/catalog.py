@@ -18,7 +18,9 @@ def taxonomy(category_map: DataFrame) -> DataFrame:
     )
 
 
-def classify_catalog(entries: DataFrame, category_map: DataFrame, default: str = OTHER) -> DataFrame:
+def classify_catalog(
+    entries: DataFrame, category_map: DataFrame, default: str = OTHER, max_map_entries: int = MAX_TAXONOMY_MAP
+) -> DataFrame:
     """Add ``major_category`` to each catalog entry by exact match on its category.
 
     Case, spaces and full-width forms matter.  A null or unknown category
@@ -26,8 +28,8 @@ def classify_catalog(entries: DataFrame, category_map: DataFrame, default: str =
     applied inside each row; a larger one is joined.
     """
     tax = taxonomy(category_map)
-    rows = tax.limit(MAX_TAXONOMY_MAP + 1).collect()
-    if len(rows) <= MAX_TAXONOMY_MAP:
+    rows = tax.limit(max_map_entries + 1).collect()
+    if len(rows) <= max_map_entries:
         pairs = sorted((r["minor_category"], r["major_category"]) for r in rows if r["minor_category"] is not None)
         mapping = F.create_map(*[F.lit(x) for pair in pairs for x in pair]) if pairs else None
         major = F.try_element_at(mapping, F.col("category")) if mapping is not None else F.lit(None)

@@ -57,7 +57,9 @@ def lookup(index: DataFrame, max_rows: int = MAX_BROADCAST_PRODUCTS) -> DataFram
     return broadcast_if_small(stored, max_rows)
 
 
-def matched_items(accepted: DataFrame, index: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def matched_items(
+    accepted: DataFrame, index: DataFrame, keep: list[str] | None = None, max_broadcast: int = MAX_BROADCAST_PRODUCTS
+) -> DataFrame:
     """One row per item id of an accepted record that equals a catalog id.
 
     Columns: ``keep`` columns, ``item_pos`` (0-based among all the record's
@@ -67,7 +69,7 @@ def matched_items(accepted: DataFrame, index: DataFrame, keep: list[str] | None
     exploded = accepted.select(*keep, F.posexplode("item_ids").alias("item_pos", "product_id")).filter(
         F.col("product_id").isNotNull()
     )
-    return exploded.join(lookup(index), "product_id", "inner").select(
+    return exploded.join(lookup(index, max_broadcast), "product_id", "inner").select(
         *keep, F.col("item_pos").cast("int").alias("item_pos"), "product_id", "category", "price", "major_category"
     )
 
@@ -96,11 +98,11 @@ def rejects_of(parsed: DataFrame, column: str = "purchase_history") -> DataFrame
     return parsed.filter(F.col("reason").isNotNull()).select("id", column, "reason")
 
 
-def orders_of(parsed: DataFrame, index: DataFrame) -> DataFrame:
+def orders_of(parsed: DataFrame, index: DataFrame, max_broadcast: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
     """Orders from the accepted rows of :func:`parsed_purchases` (see :func:`build_orders`)."""
     fields = ["_row", "payment_method", "payment_status", "purchase_date"]
     accepted = parsed.filter(F.col("reason").isNull()).select(*fields, "item_ids")
-    matched = matched_items(accepted, index, keep=fields)
+    matched = matched_items(accepted, index, keep=fields, max_broadcast=max_broadcast)
     nested = matched.groupBy(*fields).agg(
         F.array_sort(
             F.collect_list(
@@ -122,13 +124,15 @@ def orders_of(parsed: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def build_orders(records: DataFrame, index: DataFrame, column: str = "purchase_history") -> DataFrame:
+def build_orders(
+    records: DataFrame, index: DataFrame, column: str = "purchase_history", max_broadcast: int = MAX_BROADCAST_PRODUCTS
+) -> DataFrame:
     """Orders from accepted records having at least one catalog match.
 
     ``items`` holds the matched items in their original order with the
     catalog's category, price and major category; repeated items are kept.
     """
-    return orders_of(parsed_purchases(records, column), index)
+    return orders_of(parsed_purchases(records, column), index, max_broadcast)
 
 
 def purchase_outcomes(records: DataFrame, index: DataFrame, column: str = "purchase_history") -> DataFrame:
