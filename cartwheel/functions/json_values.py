@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\n\r]*\{"
 # A string holding a plain decimal number: optional sign, digits, optional fraction.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
+# Spark type names of the variant scalars that are JSON numbers.
+_NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+_INTEGER_OR_DECIMAL_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL)"
 
 
 def _array(text_with_brackets: Column) -> Column:
@@ -84,8 +86,7 @@ def variant_kind(value: Column) -> Column:
 
 
 def is_json_number(value: Column) -> Column:
-    kind = variant_kind(value)
-    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+    return variant_kind(value).rlike(_NUMBER_KIND)
 
 
 def json_number(value: Column) -> Column:
@@ -124,10 +125,7 @@ def truncated_int(value: Column) -> Column:
     notation, other text and values outside the int range give null.
     """
     kind = variant_kind(value)
-    plain_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    digits = F.when(plain_number, F.try_variant_get(value, "$", "string")).when(
-        kind == "STRING", F.try_variant_get(value, "$", "string")
-    )
+    digits = F.when(kind.rlike(_INTEGER_OR_DECIMAL_KIND) | (kind == "STRING"), F.try_variant_get(value, "$", "string"))
     exact = F.when(digits.rlike(_DECIMAL_TEXT), digits.try_cast("decimal(38,18)"))
     return exact.try_cast("int")
 
