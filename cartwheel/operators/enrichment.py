@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.purchase import REASONS
 from cartwheel.functions.purchase import with_purchase as _with_purchase
+from cartwheel.operators.shaping import densify
 from cartwheel.session import broadcast_if_small, ensure_checkpoint_dir
 
 # Upper bound on products for a broadcast lookup (about 100 bytes each).
@@ -138,35 +139,22 @@ def build_orders(
 def purchase_outcomes(records: DataFrame, index: DataFrame, column: str = "purchase_history") -> DataFrame:
     """How each record fares: ``order``, ``no_match`` or its reject reason; all outcomes present.
 
-    Reject reasons are counted in one grouping.  Orders are the distinct
-    accepted rows with at least one item in the lookup, and ``no_match`` the
-    remaining accepted rows, so no record is joined back to its verdict.
+    One parse: item ids are exploded (keeping records without any), left-joined
+    to the lookup, and folded back per record into whether anything matched;
+    each record's items leave one task, so the fold is combined map-side and
+    shuffles one small row per record.
     """
     parsed = with_purchase(records, column).select(
         F.monotonically_increasing_id().alias("_row"), "purchase.reason", "purchase.item_ids"
     )
-    by_reason = parsed.groupBy(F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    hits = (
-        parsed.filter(F.col("reason").isNull())
-        .select("_row", F.explode("item_ids").alias("product_id"))
-        .filter(F.col("product_id").isNotNull())
-        .join(lookup(index).select("product_id"), "product_id", "left_semi")
-        .select("_row")
-        .distinct()
-    )
-    orders = hits.agg(F.count(F.lit(1))).scalar()
-    accepted = by_reason.filter(F.col("outcome") == "accepted").agg(F.coalesce(F.sum("records"), F.lit(0))).scalar()
-    outcomes = records.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(o) for o in ("order", "no_match", *REASONS)])).alias("outcome")
-    )
-    counted = outcomes.join(by_reason.filter(F.col("outcome") != "accepted"), "outcome", "left")
-    return counted.select(
-        "outcome",
-        F.when(F.col("outcome") == "order", orders)
-        .when(F.col("outcome") == "no_match", accepted - orders)
-        .otherwise(F.coalesce(F.col("records"), F.lit(0)))
-        .cast("long")
-        .alias("records"),
+    ids = parsed.select("_row", "reason", F.explode_outer("item_ids").alias("product_id"))
+    hits = lookup(index).select("product_id", F.lit(True).alias("_hit"))
+    per_record = (
+        ids.join(hits, "product_id", "left")
+        .groupBy("_row", "reason")
+        .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_hit"))
     )
+    outcome = F.coalesce(F.col("reason"), F.when(F.col("_hit"), F.lit("order")).otherwise(F.lit("no_match")))
+    counts = per_record.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+    outcomes = records.sparkSession.createDataFrame([(o,) for o in ("order", "no_match", *REASONS)], "outcome string")
+    return densify(counts, outcomes, ["outcome"], {"records": 0})
