@@ -75,11 +75,6 @@ def is_object_text(text: Column) -> Column:
     return text.rlike(_OBJECT_START)
 
 
-def strict_json_object(text: Column) -> Column:
-    """The variant of ``text`` when it is exactly one JSON object, else null."""
-    return F.when(is_object_text(text), strict_json(text))
-
-
 def variant_kind(value: Column) -> Column:
     """Spark's type name of a variant scalar, e.g. ``BIGINT``, ``DECIMAL(3,1)``, ``STRING``."""
     return F.schema_of_variant(value)
@@ -128,8 +123,3 @@ def truncated_int(value: Column) -> Column:
     digits = F.when(kind.rlike(_INTEGER_OR_DECIMAL_KIND) | (kind == "STRING"), F.try_variant_get(value, "$", "string"))
     exact = F.when(digits.rlike(_DECIMAL_TEXT), digits.try_cast("decimal(38,18)"))
     return exact.try_cast("int")
-
-
-def object_field(text: Column, field: str) -> Column:
-    """The variant held by top-level ``field`` of a document that is exactly one object."""
-    return F.try_variant_get(strict_json_object(text), f"$.{field}", "variant")

@@ -20,12 +20,6 @@ from cartwheel.operators.shaping import densify, ratio
 HIGH_VALUE = 5000.0
 
 
-def explode_items(orders: DataFrame) -> DataFrame:
-    """One row per item of every order, order fields alongside."""
-    keep = [c for c in ("shard", "payment_method", "payment_status", "purchase_date") if c in orders.columns]
-    return orders.select(*keep, F.inline("items"))
-
-
 def order_items(orders: DataFrame, labels: Labels) -> DataFrame:
     """One row per purchased item with English category, payment, refund state and quarter.
 

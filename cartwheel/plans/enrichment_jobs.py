@@ -89,11 +89,6 @@ def clean_then_enrich_orders(spark: SparkSession, folder: str, output: str | Non
     return enrich(spark, cleaned, inputs.product_index(spark, folder), output)
 
 
-def records_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders built from the raw records, not written anywhere."""
-    return E.build_orders(inputs.records_to_parse(spark, folder), inputs.product_index(spark, folder))
-
-
 def records_matched_items(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
     """Matched items of the raw records with their order's payment, status and date.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartwheel.functions import rules as R
 from cartwheel.operators import cleaning as C
