@@ -56,18 +56,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
 
     CPU-heavy row work such as JSON parsing runs one task per input split,
     and a small table stored as one row group is a single split.  Only when
     the input has fewer partitions than that are its rows hash-partitioned on
-    ``keys`` (all columns when none are named); a large input read in many
-    splits is returned untouched, with no shuffle.  Hashing near-unique text
-    balances the tasks and, unlike a round-robin, needs no sort to stay
-    deterministic when a task is retried.
+    their position in the input; a large input read in many splits is
+    returned untouched, with no shuffle.  Hashing the position balances the
+    tasks even when many rows are identical copies (hashing the content would
+    send every copy to one task) and, unlike a round-robin, needs no sort of
+    the rows to stay deterministic when a task is retried.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(k) for k in (keys or df.columns)])
+    return df.repartition(target, F.monotonically_increasing_id())

@@ -70,7 +70,7 @@ def enrichment_stream(
     index = inputs.product_index(spark, folder).checkpoint(eager=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = E.parsed_purchases(spread(batch, "purchase_history")).persist()
+        parsed = E.parsed_purchases(spread(batch)).persist()
         try:
             E.rejects_of(parsed).write.mode("overwrite").parquet(f"{output}/rejects/batch-{batch_id:09d}")
             E.orders_of(parsed, index).write.mode("overwrite").option("ignoreNullFields", False).json(
