@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.labels import CATEGORY, Labels
 from cartwheel.operators.shaping import densify, ratio
+from cartwheel.session import ensure_checkpoint_dir
 
 
 def basket(labels: Labels, items: str = "items") -> Column:
@@ -136,34 +137,49 @@ def focus_associations(metrics: DataFrame, focus: str = "Electronics") -> DataFr
 def frequent_itemsets(hist: DataFrame, min_support: float = 0.02) -> DataFrame:
     """Every non-empty category set held by at least ``min_support`` of all orders.
 
-    Categories that are not frequent on their own cannot be in a frequent set,
-    so they are removed from each basket first (the intersection keeps the
-    basket's sorted order).  The remaining subsets of each distinct basket are
-    then enumerated and their order counts summed; the work depends on the
-    number of distinct baskets, not on the number of orders.
+    A level-wise search over the basket histogram: level ``k`` pairs each
+    distinct basket with the frequent ``k``-sets it holds, extends each set
+    by one larger category of the basket, and keeps the extensions whose
+    order count reaches the minimum.  Only frequent sets are ever extended,
+    so the work follows the number of frequent sets rather than every subset
+    of every basket.  Each level is checkpointed, which keeps the lineage
+    short; the search stops at the first level with no frequent set.
     """
-    n = order_total(hist)
-    singles = category_counts(hist).filter(F.col("orders") >= F.lit(min_support) * n)
-    keep = singles.agg(F.collect_set("category")).scalar()
-    pruned = (
-        hist.select(F.array_intersect("basket", keep).alias("basket"), "orders")
-        .filter(F.size("basket") > 0)
-    )
-    masks = pruned.select(
-        "basket",
-        "orders",
-        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("basket")).cast("int") - 1)).alias("mask"),
-    )
-    subsets = masks.select(
-        F.filter("basket", lambda x, i: F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0).alias("itemset"),
-        "orders",
+    ensure_checkpoint_dir(hist.sparkSession)
+    n = hist.agg(F.coalesce(F.sum("orders"), F.lit(0))).first()[0]
+    threshold = F.lit(min_support * n) if n else F.lit(1)
+    baskets = hist.filter(F.size("basket") > 0).select("basket", "orders")
+    level = baskets.select("basket", "orders", F.explode("basket").alias("item")).select(
+        "basket", "orders", F.array("item").alias("itemset")
     )
-    counted = subsets.groupBy("itemset").agg(F.sum("orders").cast("long").alias("orders"))
-    return counted.filter(F.col("orders") >= F.lit(min_support) * n).select(
+    found = []
+    while True:
+        counted = level.groupBy("itemset").agg(F.sum("orders").cast("long").alias("orders"))
+        frequent = counted.filter(F.col("orders") >= threshold).checkpoint(eager=True)
+        if frequent.isEmpty():
+            break
+        found.append(frequent)
+        held = level.join(F.broadcast(frequent.select("itemset")), "itemset", "left_semi")
+        level = (
+            held.select(
+                "basket",
+                "orders",
+                "itemset",
+                F.explode(F.filter("basket", lambda x: x > F.element_at("itemset", -1))).alias("item"),
+            )
+            .select("basket", "orders", F.concat("itemset", F.array("item")).alias("itemset"))
+            .checkpoint(eager=True)
+        )
+    if not found:
+        return hist.sparkSession.createDataFrame([], "itemset array<string>, size int, orders bigint, support double")
+    every = found[0]
+    for more in found[1:]:
+        every = every.unionByName(more)
+    return every.select(
         "itemset",
         F.size("itemset").alias("size"),
         "orders",
-        ratio(F.col("orders"), n).alias("support"),
+        ratio(F.col("orders"), F.lit(n)).alias("support"),
     )
 
 
