@@ -23,9 +23,6 @@ from cartwheel.session import broadcast_if_small, ensure_checkpoint_dir
 # Upper bound on products for a broadcast lookup (about 100 bytes each).
 MAX_BROADCAST_PRODUCTS = 2_000_000
 
-ORDER_COLUMNS = ["items", "payment_method", "payment_status", "purchase_date", "item_count"]
-
-
 def with_purchase(records: DataFrame, column: str = "purchase_history") -> DataFrame:
     """Add ``purchase``, the parsed document struct (see :mod:`cartwheel.functions.purchase`)."""
     return _with_purchase(records, column)
