@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.functions.rules import default_rules
 from cartwheel.operators import cleaning as C
@@ -34,7 +35,11 @@ def records_cleaning_stream(
     checkpoint = checkpoint or f"{output}_progress"
     stream = records_stream(spark, folder, files_per_batch)
     columns = stream.columns
-    cleaned = C.drop_violations(C.extract_json_fields(C.drop_missing(stream)), default_rules())
+    # Deduplication needs rows hashed on all their columns; doing that exchange
+    # before the filters also spreads the JSON parsing over every task.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread_rows = stream.repartition(partitions, *[F.col(c) for c in columns])
+    cleaned = C.drop_violations(C.extract_json_fields(C.drop_missing(spread_rows)), default_rules())
     deduped = cleaned.dropDuplicates(columns)
     query = (
         deduped.writeStream.outputMode("append")
