@@ -26,7 +26,7 @@ from cartwheel.functions.json_values import (
 
 REASONS = ("null_document", "invalid_json", "not_an_object", "no_items", "item_without_id")
 
-_TEMP = ["_pdoc", "_pitems"]
+_TEMP = ["_pdoc", "_pitems", "_pfields"]
 
 
 def with_purchase(records: DataFrame, column: str = "purchase_history", out: str = "purchase") -> DataFrame:
@@ -43,6 +43,12 @@ def with_purchase(records: DataFrame, column: str = "purchase_history", out: str
     text = F.col(column)
     staged = with_json_document(records, column, "_pdoc")
     staged = staged.withColumn("_pitems", F.try_variant_get("_pdoc", "$.items", "array<struct<id:variant>>"))
+    staged = staged.withColumn(
+        "_pfields",
+        F.try_variant_get(
+            "_pdoc", "$", "struct<payment_method:variant,payment_status:variant,purchase_date:variant>"
+        ),
+    )
     reason = (
         F.when(text.isNull(), F.lit("null_document"))
         .when(F.col("_pdoc").isNull(), F.lit("invalid_json"))
@@ -53,8 +59,8 @@ def with_purchase(records: DataFrame, column: str = "purchase_history", out: str
     parsed = F.struct(
         reason.alias("reason"),
         F.transform("_pitems", lambda e: integral_number(e["id"])).alias("item_ids"),
-        json_text(F.try_variant_get("_pdoc", "$.payment_method", "variant")).alias("payment_method"),
-        json_text(F.try_variant_get("_pdoc", "$.payment_status", "variant")).alias("payment_status"),
-        json_text(F.try_variant_get("_pdoc", "$.purchase_date", "variant")).alias("purchase_date"),
+        json_text(F.col("_pfields.payment_method")).alias("payment_method"),
+        json_text(F.col("_pfields.payment_status")).alias("payment_status"),
+        json_text(F.col("_pfields.purchase_date")).alias("purchase_date"),
     )
     return staged.withColumn(out, computed_once(parsed)).drop(*_TEMP)
