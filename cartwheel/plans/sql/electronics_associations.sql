@@ -7,7 +7,7 @@ WITH parsed AS (
     SELECT *, CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.items') = 'ARRAY'
                    THEN json_extract(doc, '$.items[*]') END AS elems
     FROM parsed
-), judged AS (
+), screened AS (
     SELECT *,
         CASE WHEN purchase_history IS NULL THEN 'null_document'
              WHEN doc IS NULL THEN 'invalid_json'
@@ -27,7 +27,7 @@ WITH parsed AS (
         CASE WHEN json_type(doc, '$.payment_method') = 'VARCHAR' THEN json_extract_string(doc, '$.payment_method') END AS payment_method,
         CASE WHEN json_type(doc, '$.payment_status') = 'VARCHAR' THEN json_extract_string(doc, '$.payment_status') END AS payment_status,
         CASE WHEN json_type(doc, '$.purchase_date') = 'VARCHAR' THEN json_extract_string(doc, '$.purchase_date') END AS purchase_date
-    FROM judged WHERE reason IS NULL
+    FROM screened WHERE reason IS NULL
 ), lists AS (
     SELECT catalog_id, json_extract(body, '$.products[*]') AS l FROM product_catalog
 ), entries AS (
