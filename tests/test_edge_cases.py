@@ -9,6 +9,7 @@ from cartwheel.operators import cleaning as C
 from cartwheel.operators import items as I
 from cartwheel.operators import profiling as P
 from cartwheel.operators.labels import Labels
+from cartwheel.plans import profiling_jobs
 from cartwheel.sources.files import ORDER_SCHEMA
 from test_cleaning_fixture import CHANGES, SCHEMA, record
 
@@ -48,3 +49,13 @@ def test_cleaning_same_with_and_without_ansi(spark, ansi):
         spark.conf.set("spark.sql.ansi.enabled", saved)
     assert kept == [1, 2, 3, 7, 9, 13]
     assert (report["total_hits"], report["violating_rows"], report["unknown_rows"]) == (6, 5, 2)
+
+
+def test_missing_required_columns_are_all_named(spark, tmp_path):
+    records = spark.createDataFrame([record(1)], SCHEMA).drop("gender", "last_login").withColumnRenamed("age", "Age")
+    with pytest.raises(ValueError, match="age, gender, last_login"):
+        C.require_columns(records)
+    folder = tmp_path / "tables"
+    records.write.parquet(str(folder / "user_records.parquet"))
+    with pytest.raises(ValueError, match="missing required columns"):
+        profiling_jobs.null_check(spark, str(folder))
