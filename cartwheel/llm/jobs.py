@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import byte_pairs, contamination, fingerprints, fuzzy_lines, near_duplicates, quality, repeated_passages, toxicity, web_archive
+from cartwheel.llm import (
+    byte_pairs,
+    contamination,
+    fingerprints,
+    fuzzy_lines,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    repeated_units,
+    toxicity,
+    web_archive,
+)
 from cartwheel.llm.model_samples import held_out
 from cartwheel.sources.files import load_table
 
@@ -80,3 +91,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 100 bytes that occur earlier, cut out: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
     cut = repeated_passages.remove_repeated_passages(load_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentences and lines that occurred before, cut out: ``doc_id, text, n_removed, removed``."""
+    return repeated_units.remove_repeated_units(load_table(spark, folder, "documents"))
