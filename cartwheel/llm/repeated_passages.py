@@ -3,9 +3,9 @@
 Every window of ``length`` bytes is dealt by the smallest hash among its grams,
 so equal windows meet wherever they lie.  Neighbouring windows with the same
 smallest gram travel together as a segment.  Grams that occur only once in the
-corpus rule out a repeat, so most text is never moved; equal segments are
-settled by their digests.  The segments that are left, different surroundings of
-the same gram, are indexed by a run-length compressed Burrows-Wheeler transform
+corpus rule out a repeat, and where all segments of a gram are equal, their
+digests settle it; so most text is never moved.  The segments that are left,
+different surroundings of the same gram, are indexed by a run-length compressed Burrows-Wheeler transform
 and streamed through it to find which of their windows match an earlier one.
 """
 
@@ -25,14 +25,14 @@ from cartwheel.llm.text_batches import byte_codes, span_hashes, span_sums, text_
 #: Bytes of a passage that must recur to be removed.
 LENGTH = 100
 #: Bytes of the grams that windows are dealt by.
-GRAM = 20
-#: The set of repeated grams is sent to every task as a bit map of this fixed size (16 MB).
+GRAM = 32
+#: Sets of grams are sent to every task as bit maps of this fixed size (16 MB each).
 BITS = 27
 #: Segments that one task indexes together, about.
 TASK_SEGMENTS = 40_000
 #: Grams more frequent than this, and than a millionth of all, are frequent: their
 #: windows are compared one by one, by digest, which spreads them over all tasks.
-FREQUENT = 2_000
+FREQUENT = 20_000
 
 _SPAN = LENGTH - GRAM + 1  # grams in a window
 _CODES = byte_codes(lower=False)
@@ -71,43 +71,64 @@ def gram_minima(data: np.ndarray, offsets: np.ndarray) -> tuple:
     return starts, least[starts], chosen, grams[chosen]
 
 
-def repeated_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """A bit map of the grams that occur more than once, the frequent ones, and the number of occurrences."""
+def repeated_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Bit maps of the grams of several segments and of several different ones, the frequent grams, and the number of segments."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_chunks(batches, "text"):
-            grams, times = np.unique(gram_minima(data, offsets)[3], return_counts=True)
-            yield pa.record_batch({"gram": grams.view(np.int64), "times": times.astype(np.int64)})
+            at, windows, gram, twice = segments(data, offsets)
+            digest = span_hashes(*span_sums(data, _CODES), at, at + windows + LENGTH - 1)
+            # A segment that may repeat itself counts as two different ones.
+            gram, digest = np.concatenate((gram, gram[twice])), np.concatenate((digest, ~digest[twice]))
+            yield pa.record_batch({"gram": gram.view(np.int64), "digest": digest.view(np.int64)})
 
-    grams = docs.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    grams = stored(grams.where("times > 1"), "repeated-grams")
+    grams = docs.select("text").mapInArrow(measure, "gram long, digest long").groupBy("gram")
+    grams = grams.agg(F.count(F.lit(1)).alias("times"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    grams = stored(grams.where("times > 1").select("gram", "times", F.expr("low <> high").alias("mixed")), "repeated-grams")
     total = grams.agg(F.sum("times")).first()[0] or 0
-    frequent = grams.where(F.col("times") > max(FREQUENT, total // 1_000_000)).select("gram").collect()  # a million at most
+    often = F.col("times") > max(FREQUENT, total // 1_000_000)
+    frequent = grams.where(often & F.col("mixed")).select("gram").collect()  # a million at most
+    frequent = np.sort(np.array([row["gram"] for row in frequent], np.int64).view(np.uint64))
+    return bit_map(grams), bit_map(grams.where("mixed")), frequent, total
+
+
+def bit_map(grams: DataFrame) -> np.ndarray:
+    """A map of :data:`BITS` address bits with the bits of the grams set."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, slices = np.zeros(1 << (BITS - 6), bool), {}
+        slices = {}
         for batch in batches:
             spot = batch.column("gram").to_numpy().view(np.uint64) >> np.uint64(64 - BITS)
             for part in np.unique(spot >> np.uint64(BITS - 6)):
-                own = spot[spot >> np.uint64(BITS - 6) == part]
-                slices.setdefault(int(part), bits.copy())[(own & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+                own = spot[spot >> np.uint64(BITS - 6) == part] & np.uint64((1 << (BITS - 6)) - 1)
+                slices.setdefault(int(part), np.zeros(1 << (BITS - 6), bool))[own.astype(np.int64)] = True
         for part, found in slices.items():
             yield pa.record_batch({"part": [part], "bits": [np.packbits(found).tobytes()]})
 
     dealt = grams.select("gram").repartition(64, F.shiftrightunsigned("gram", 58))
-    seen = np.zeros(1 << (BITS - 3), np.uint8)
-    size = len(seen) // 64
+    marked = np.zeros(1 << (BITS - 3), np.uint8)
+    size = len(marked) // 64
     for row in dealt.mapInArrow(mark, "part long, bits binary").toLocalIterator():
-        seen[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return seen, np.sort(np.array([row["gram"] for row in frequent], np.int64).view(np.uint64)), total
+        marked[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    return marked
+
 
+def is_marked(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether the bits of the grams are set: true for every marked gram, and rarely for another."""
+    spot = grams >> np.uint64(64 - BITS)
+    return (bits[(spot >> np.uint64(3)).astype(np.int64)] >> (7 - (spot & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
-def segments(data: np.ndarray, offsets: np.ndarray, seen: np.ndarray, frequent: np.ndarray) -> tuple:
-    """Segments of windows whose smallest gram is repeated: start, windows, gram, whether to index them."""
+
+def segments(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray | None = None, frequent: np.ndarray = np.zeros(0, np.uint64)) -> tuple:
+    """Segments of windows: start, number of windows, gram, and whether a segment may repeat itself.
+
+    With a bit map of ``repeated`` grams, only their segments; windows of
+    ``frequent`` grams are segments of their own.
+    """
     starts, least, chosen, grams = gram_minima(data, offsets)
-    spot = least >> np.uint64(64 - BITS)
-    repeated = (seen[(spot >> np.uint64(3)).astype(np.int64)] >> (7 - (spot & np.uint64(7))).astype(np.uint8)) & 1 > 0
-    starts, least = starts[repeated], least[repeated]
+    if repeated is not None:
+        within = is_marked(repeated, least)
+        starts, least = starts[within], least[within]
     if not len(starts):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     often = np.isin(least, frequent)
@@ -244,14 +265,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one.  Texts are UTF-8 bytes; windows do not cross documents.
     """
     spark = docs.sparkSession
-    seen, frequent, total = repeated_grams(docs)
-    shared = spark.sparkContext.broadcast((seen, frequent))
+    *known, total = repeated_grams(docs)
+    shared = spark.sparkContext.broadcast(known)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, mixed, frequent = shared.value
         for rows, data, offsets in text_chunks(batches, "text"):
-            at, windows, gram, twice = segments(data, offsets, *shared.value)
+            at, windows, gram, twice = segments(data, offsets, repeated, frequent)
             digest = span_hashes(*span_sums(data, _CODES), at, at + windows + LENGTH - 1)
-            single = np.isin(gram, shared.value[1])
+            single = np.isin(gram, frequent)
+            settled = single | ~is_marked(mixed, gram)  # by digests alone
             gram = np.where(single, digest, gram)
             owner = np.searchsorted(offsets, at, "right") - 1
             ids = rows.column("doc_id").cast(pa.int64()).to_numpy()[owner]
@@ -263,7 +286,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             again[order[1:]] = equal(gram) & equal(digest) & equal(windows)
             ends = at + windows + LENGTH - 1
             whole = data.tobytes()
-            texts = [None if skip else whole[a:b] for a, b, skip in zip(at.tolist(), ends.tolist(), (again | single).tolist())]
+            texts = [None if skip else whole[a:b] for a, b, skip in zip(at.tolist(), ends.tolist(), (again | settled).tolist())]
             yield pa.record_batch({
                 "doc_id": ids, "at": place, "windows": windows.astype(np.int64), "gram": gram.view(np.int64),
                 "digest": digest.view(np.int64), "twice": twice, "covered": again, "text": pa.array(texts, pa.binary()),
