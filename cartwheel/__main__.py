@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from cartwheel.plans import analysis_jobs, cleaning_jobs, enrichment_jobs, profiling_jobs, records_jobs
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"cartwheel-{args.job}").getOrCreate()
     fn = available[args.job]
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("cartwheel").setLevel(logging.INFO)  # the reports of the jobs
     kwargs = {"output": args.output} if args.output and "output" in inspect.signature(fn).parameters else {}
     fn(spark, args.folder, **kwargs).show(args.rows, truncate=False)
     return 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.purchase import REASONS
 from cartwheel.functions.purchase import with_purchase as _with_purchase
 from cartwheel.operators.shaping import densify
-from cartwheel.session import broadcast_if_small, ensure_checkpoint_dir
+from cartwheel.session import broadcast_if_small, ensure_checkpoint_dir, row_id
 
 # Upper bound on products for a broadcast lookup (about 100 bytes each).
 MAX_BROADCAST_PRODUCTS = 2_000_000
@@ -80,7 +80,7 @@ def parsed_purchases(records: DataFrame, column: str = "purchase_history") -> Da
     """
     parsed = with_purchase(records, column)
     return parsed.select(
-        F.monotonically_increasing_id().alias("_row"),
+        row_id(records).alias("_row"),
         "id",
         F.when(F.col("purchase.reason").isNotNull(), F.col(column)).alias(column),
         "purchase.reason",
@@ -142,7 +142,7 @@ def purchase_outcomes(records: DataFrame, index: DataFrame, column: str = "purch
     shuffles one small row per record.
     """
     parsed = with_purchase(records, column).select(
-        F.monotonically_increasing_id().alias("_row"), "purchase.reason", "purchase.item_ids"
+        row_id(records).alias("_row"), "purchase.reason", "purchase.item_ids"
     )
     ids = parsed.select("_row", "reason", F.explode_outer("item_ids").alias("product_id"))
     hits = lookup(index).select("product_id", F.lit(True).alias("_hit"))

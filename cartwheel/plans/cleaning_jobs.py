@@ -85,15 +85,16 @@ def flag_phone_letters(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the deduplicated records and report rows before, after and removed.
 
-    One pass: both counts are observed while the deduplicated table is
-    written.
+    One pass: equal rows are counted while they are merged, and both totals are
+    observed behind the shuffle, where a task that runs again is not counted twice.
     """
     output = output or fresh_dir(spark, "dedup_records")
-    before, after = _observation("dedup_in"), _observation("dedup_out")
-    records = inputs.records(spark, folder).observe(before, F.count(F.lit(1)).alias("rows"))
-    deduped = C.drop_duplicate_rows(records).observe(after, F.count(F.lit(1)).alias("rows"))
-    write_parquet(deduped, output)
-    rows_before, rows_after = before.get["rows"], after.get["rows"]
+    seen = _observation("dedup")
+    records = inputs.records(spark, folder)
+    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies.observe(seen, F.sum("_copies").alias("before"), F.count(F.lit(1)).alias("after"))
+    write_parquet(copies.drop("_copies"), output)
+    rows_before, rows_after = seen.get["before"] or 0, seen.get["after"]
     log.info("dedup: %d rows before, %d after, written to %s", rows_before, rows_after, output)
     return _report(
         spark,
@@ -166,20 +167,24 @@ def cleaning_chain(spark: SparkSession, folder: str, output: str | None = None)
     records = inputs.records_to_parse(spark, folder)
     columns = records.columns
     rules = R.default_rules()
-    before, stages = _observation("chain_in"), _observation("chain_stages")
+    stages = _observation("chain_stages")
     flagged = (
-        C.extract_json_fields(records.observe(before, F.count(F.lit(1)).alias("rows")))
+        C.extract_json_fields(records)
         .withColumn("_complete", C.complete(records))
         .withColumn("_valid", F.coalesce(~C.any_rule(rules), F.lit(False)))
     )
-    distinct = flagged.dropDuplicates(columns).observe(
+    derived = [c for c in flagged.columns if c not in columns]
+    distinct = flagged.groupBy(*columns).agg(*[F.first(c).alias(c) for c in derived], F.count(F.lit(1)).alias("_copies"))
+    distinct = distinct.observe(
         stages,
+        F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct"),
         F.count_if("_complete").alias("complete"),
         F.count_if(F.col("_complete") & F.col("_valid")).alias("kept"),
     )
-    write_parquet(distinct.filter(F.col("_complete") & F.col("_valid")).drop("_complete", "_valid"), output)
-    rows, s = before.get["rows"], stages.get
+    write_parquet(distinct.filter(F.col("_complete") & F.col("_valid")).drop("_complete", "_valid", "_copies"), output)
+    s = stages.get
+    rows = s["rows"] or 0
     log.info(
         "cleaning chain: %d rows; %d removed as duplicates, %d as incomplete, %d by rules; %d kept in %s",
         rows, rows - s["distinct"], s["distinct"] - s["complete"], s["complete"] - s["kept"], s["kept"], output,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import enrichment as E
 from cartwheel.plans import inputs
-from cartwheel.session import ensure_checkpoint_dir, fresh_dir, spread
+from cartwheel.session import ensure_checkpoint_dir, fresh_dir, numbered, spread
 from cartwheel.sources.files import read_orders_jsonl, scan_parquet_tree, write_jsonl, write_parquet
 
 log = logging.getLogger("cartwheel.jobs")
@@ -51,7 +51,7 @@ def matched_purchase_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per enrichment outcome: order, no match or each reject reason."""
-    return E.purchase_outcomes(inputs.records_to_parse(spark, folder), inputs.product_index(spark, folder))
+    return E.purchase_outcomes(inputs.numbered_records(spark, folder), inputs.product_index(spark, folder))
 
 
 def enrich(spark: SparkSession, records: DataFrame, index: DataFrame, output: str) -> DataFrame:
@@ -73,7 +73,7 @@ def enrich(spark: SparkSession, records: DataFrame, index: DataFrame, output: st
 def order_enrichment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn every record below the records folder into an order of matched products."""
     output = output or fresh_dir(spark, "order_enrichment")
-    records = spread(scan_parquet_tree(spark, f"{folder.rstrip('/')}/user_records.parquet"))
+    records = spread(numbered(scan_parquet_tree(spark, f"{folder.rstrip('/')}/user_records.parquet")))
     return enrich(spark, records, inputs.product_index(spark, folder), output)
 
 
@@ -97,10 +97,10 @@ def records_matched_items(spark: SparkSession, folder: str, keep: list[str] | No
     callers that regroup items by order.
     """
     accepted = (
-        E.with_purchase(inputs.records_to_parse(spark, folder))
+        E.with_purchase(inputs.numbered_records(spark, folder))
         .filter(F.col("purchase.reason").isNull())
         .select(
-            F.monotonically_increasing_id().alias("_row"),
+            "_row",
             "purchase.item_ids",
             "purchase.payment_method",
             "purchase.payment_status",

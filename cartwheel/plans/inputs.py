@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.catalog import classify_catalog, index_catalog
 from cartwheel.sources.catalog import read_catalog
-from cartwheel.session import spread
+from cartwheel.session import numbered, spread
 from cartwheel.sources.files import load_table
 
 
@@ -19,6 +19,11 @@ def records_to_parse(spark: SparkSession, folder: str) -> DataFrame:
     return spread(records(spark, folder))
 
 
+def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`records_to_parse` with a number for each record, for jobs that take records apart and regroup them."""
+    return spread(numbered(records(spark, folder)))
+
+
 def orders(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "enriched_orders")
 

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Temporary work folders of local sessions without the setting, by application;
+# Spark does not allow the setting itself to change while a session runs.
+_CHOSEN: dict[str, str] = {}
+
+# The column that tells the records of an input apart.
+ROW_ID = "_row"
+
 
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -19,7 +26,8 @@ def work_dir(spark: SparkSession) -> str:
     gets a fresh temporary folder of its own; a cluster without it is an error,
     since a machine-local folder would not survive the loss of that machine.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or _CHOSEN.get(spark.sparkContext.applicationId)
+    configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -27,7 +35,7 @@ def work_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
         )
     local = tempfile.mkdtemp(prefix="cartwheel-")
-    spark.conf.set(CHECKPOINT_KEY, local)
+    _CHOSEN[spark.sparkContext.applicationId] = local
     spark.sparkContext.setCheckpointDir(local)
     return local
 
@@ -56,6 +64,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Number the rows of an input in ``_row``.
+
+    To be called on what a scan returns, before any shuffle: the order of rows
+    after a shuffle can change when a task runs again, and with it their numbers.
+    """
+    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def row_id(df: DataFrame):
+    """The number that :func:`numbered` gave a row, or else one by its position now."""
+    return F.col(ROW_ID) if ROW_ID in df.columns else F.monotonically_increasing_id()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
 
@@ -71,4 +93,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.monotonically_increasing_id())
+    return df.repartition(target, row_id(df))

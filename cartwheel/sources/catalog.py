@@ -25,8 +25,9 @@ def read_catalog(catalog_docs: DataFrame, body: str = "body") -> DataFrame:
     ``published_at`` when present) where ``position`` is the 0-based index of
     the entry in its document.  ``id`` is kept only when it is an integral JSON
     number, ``category`` is the text exactly as written, ``price`` a number.
+    A document that is not complete JSON stops the job.
     """
-    products = F.from_json(F.col(body), CATALOG_SCHEMA).getField("products")
+    products = F.from_json(F.col(body), CATALOG_SCHEMA, {"mode": "FAILFAST"}).getField("products")
     keep = [c for c in ("catalog_id", "published_at") if c in catalog_docs.columns]
     exploded = catalog_docs.select(*keep, F.posexplode(products).alias("position", "entry"))
     entry = F.col("entry")

@@ -30,19 +30,15 @@ def orders_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def run(aggregated: DataFrame, publish, checkpoint: str, mode: str = "complete") -> None:
-    """Run a streaming query over everything available, then stop it."""
+    """Run a streaming query over everything that is there when it starts, then stop it."""
     query = (
         aggregated.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
+        .trigger(availableNow=True)
         .start()
     )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
 
 
 def _folders(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -105,7 +101,7 @@ def daily_category_item_counts(
     output, checkpoint = _folders(spark, "daily_category_item_counts", output, checkpoint)
     labels = Labels(inputs.label_names(spark, folder))
     per_order = orders_stream(spark, folder, files_per_batch).select(
-        strict_day(F.col("purchase_date")).cast("timestamp").alias("purchased"),
+        strict_day(F.col("purchase_date")).cast("timestamp_ntz").alias("purchased"),
         F.inline(category_item_counts(F.col("items"), labels)),
     )
     counts = per_order.groupBy(F.window("purchased", "1 day"), "category").agg(

@@ -9,7 +9,7 @@ from cartwheel.functions.rules import default_rules
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import enrichment as E
 from cartwheel.plans import inputs
-from cartwheel.session import ensure_checkpoint_dir, fresh_dir, spread
+from cartwheel.session import ensure_checkpoint_dir, fresh_dir, numbered, spread
 from cartwheel.sources.files import ORDER_SCHEMA, read_stream
 from cartwheel.streaming.order_streams import run
 
@@ -46,14 +46,10 @@ def records_cleaning_stream(
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
     )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
     return spark.read.parquet(output)
 
 
@@ -75,7 +71,7 @@ def enrichment_stream(
     index = inputs.product_index(spark, folder).checkpoint(eager=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = E.parsed_purchases(spread(batch)).persist()
+        parsed = E.parsed_purchases(spread(numbered(batch))).persist()
         try:
             E.rejects_of(parsed).write.mode("overwrite").parquet(f"{output}/rejects/batch-{batch_id:09d}")
             E.orders_of(parsed, index).write.mode("overwrite").option("ignoreNullFields", False).json(

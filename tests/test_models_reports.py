@@ -19,7 +19,7 @@ def test_refund_model_reports_held_out_quality(spark, sf001):
 
 def test_segments_cover_the_clean_customers(spark, sf001):
     segments = records_jobs.customer_segments(spark, sf001).collect()
-    clean = C.clean_records(spark.read.parquet(f"{sf001}/user_records.parquet")).filter(~F.isnan("income")).count()
+    clean = C.clean_records(spark.read.parquet(f"{sf001}/user_records.parquet")).filter(~F.isnan("income")).select("id").distinct().count()
     assert len(segments) == 4 and sum(r["customers"] for r in segments) == clean
     assert all(r["mean_age"] is not None and 0 <= r["mean_age"] <= 120 for r in segments)
 

@@ -27,6 +27,6 @@ def test_broadcast_only_below_the_bound(spark):
 
 
 def test_work_folder_follows_the_setting(spark):
-    assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert work_dir(spark) == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
     assert a != b and a.startswith(work_dir(spark))
