@@ -28,18 +28,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     or point either way; those with a null end, or from a node to itself, are
     ignored.
 
-    Every round sends each node to the neighbour that comes first in an order
-    drawn anew, and merges it into that one.  This leaves a constant share of
-    the nodes in a round, however long the chains are, and no step gathers the
-    neighbours of a node.
+    Every round sends each node to the neighbour that comes first in some order,
+    and merges it into that one.  Odd rounds order the nodes by themselves, which
+    merges links to a common smallest node at once.  Even rounds draw a new order,
+    which leaves a constant share of the nodes, however long the chains are.  No
+    step gathers the neighbours of a node.
     """
-    either = links.where("a <> b").select("a", "b")
-    left = stored(either.union(either.select("b", "a")).distinct(), "links")
+    # Both directions from one row, so that the links are computed once.
+    either = links.where("a <> b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way"))
+    left = stored(either.select("way.*").distinct(), "links")
     merged: list[DataFrame] = []
     seed = 0
     while not left.isEmpty():
         seed += 1
-        order = lambda node: F.struct(F.xxhash64(node, F.lit(seed)), node)
+        order = lambda node: F.struct(F.lit(0).cast("long") if seed % 2 else F.xxhash64(node, F.lit(seed)), node)
         nearest = left.groupBy("a").agg(F.min(order(F.col("b"))).alias("first"))
         into = F.when(F.col("first") < order(F.col("a")), F.col("first.b")).otherwise(F.col("a"))
         step = stored(nearest.select(F.col("a").alias("node"), into.alias("into")), "merged")
