@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cartwheel.session import fresh_dir
 
 
+#: The last rounds have few links left; up to this number one task takes them, without shuffles.
+ONE_TASK_LINKS = 10_000
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
@@ -39,13 +43,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     left = stored(either.select("way.*").distinct(), "links")
     merged: list[DataFrame] = []
     seed = 0
-    while not left.isEmpty():
+    while rest := left.count():
         seed += 1
+        together = (lambda df: df.coalesce(1)) if rest <= ONE_TASK_LINKS else (lambda df: df)
+        left = together(left)
         order = lambda node: F.struct(F.lit(0).cast("long") if seed % 2 else F.xxhash64(node, F.lit(seed)), node)
         nearest = left.groupBy("a").agg(F.min(order(F.col("b"))).alias("first"))
         into = F.when(F.col("first") < order(F.col("a")), F.col("first.b")).otherwise(F.col("a"))
         step = stored(nearest.select(F.col("a").alias("node"), into.alias("into")), "merged")
         merged.append(step)
+        step = together(step)
         ends = left.join(step.select(F.col("node").alias("a"), F.col("into").alias("x")), "a")
         ends = ends.join(step.select(F.col("node").alias("b"), F.col("into").alias("y")), "b")
         left = stored(ends.where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "links")
