@@ -4,6 +4,7 @@ A text is cut into units at line ends and after the full stops, exclamation and
 question marks that a space follows.  Units are compared as their words,
 lower-cased and without punctuation.  Digests are grouped over all documents; the
 earliest occurrence stays, and the others are cut out by their original offsets.
+Units without words (blank lines, rules) separate others and stay.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from cartwheel.llm.components import stored
 from cartwheel.llm.text_batches import byte_codes, byte_set, mix, span_hashes, span_sums, text_chunks, word_spans
 from cartwheel.session import broadcast_if_small
 
-#: Shorter units repeat by chance and stay.
-LEAST_WORDS = 6
 #: Repeated digests up to this number are sent to every task (about 100 MB); beyond it the join shuffles.
 BROADCAST_ROWS = 1_000_000
 
@@ -29,7 +28,7 @@ _STOPS = byte_set((33, 33), (46, 46), (63, 63))
 
 
 def unit_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and two digests of every unit of at least :data:`LEAST_WORDS` words."""
+    """Start, end and two digests of every unit that has words."""
     starts, ends, _ = word_spans(data, offsets, _LETTERS)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
@@ -42,12 +41,12 @@ def unit_digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     first = np.searchsorted(starts, edges)
     number = np.diff(first)
     place = np.arange(len(starts)) - np.repeat(first[:-1], number)
-    long = number >= LEAST_WORDS
+    worded = number > 0
     digests = []
     for seed in (1, 2):
         running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(words ^ mix(place.astype(np.uint64), seed), seed))))
-        digests.append((running[first[1:]] - running[first[:-1]])[long])
-    return edges[:-1][long], edges[1:][long], *digests
+        digests.append((running[first[1:]] - running[first[:-1]])[worded])
+    return edges[:-1][worded], edges[1:][worded], *digests
 
 
 def units(docs: DataFrame) -> DataFrame:
