@@ -1,7 +1,7 @@
 """One runnable job per operator: functions of ``(spark, folder)``.
 
-``folder`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
-``<name>.parquet``.  Every job runs over its whole table and whole texts.
+``folder`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings`` as ``<name>.parquet``.  Every job runs over its whole table and whole texts.
 """
 
 from __future__ import annotations
@@ -16,14 +16,18 @@ from cartwheel.llm import (
     contamination,
     fingerprints,
     fuzzy_lines,
+    importance,
     near_duplicates,
     quality,
     repeated_passages,
     repeated_units,
+    shards,
     toxicity,
     web_archive,
+    whitening,
 )
 from cartwheel.llm.model_samples import held_out
+from cartwheel.session import fresh_dir
 from cartwheel.sources.files import load_table
 
 
@@ -96,3 +100,46 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_units(spark: SparkSession, folder: str) -> DataFrame:
     """Sentences and lines that occurred before, cut out: ``doc_id, text, n_removed, removed``."""
     return repeated_units.remove_repeated_units(load_table(spark, folder, "documents"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5% of the documents drawn for their likeness to ``benchmark``: ``doc_id, n_features, weight, score, rank``."""
+    return importance.resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 32 uncorrelated components, a row for each.
+
+    Returns ``vec_id, component, n, deviation, whitened, explained, identity_error``.
+    """
+    table = load_table(spark, folder, "embeddings")
+    kinds = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    learnt = whitening.fit(table)
+    if learnt is None:
+        return spark.createDataFrame([], kinds)
+    shares = F.array(*(F.lit(float(x)) for x in learnt.variances / learnt.total_variance))
+    rows = whitening.whiten(table, learnt).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(learnt.rows).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(learnt.identity_error).alias("identity_error"),
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str, output: str | None = None, count: int = 8) -> DataFrame:
+    """Write all documents to shards of near equal size and list what each holds.
+
+    The shards and the versions of their slot map go to ``output``, by default a new
+    folder below the session's shared work folder.  Returns ``doc_id, size,
+    text_crc32, law, shard, slot, grown_shard``: ``slot`` is the place in the shard
+    and ``virtual_slot`` the slot of the map.
+    """
+    docs = load_table(spark, folder, "documents")
+    output = output or fresh_dir(spark, "shards")
+    slot_map = shards.rebalanced(shards.even_map(spark, count), shards.slot_sizes(docs), count)
+    slot_map = shards.published(spark, f"{output}/slot-map", shards.publish(slot_map, f"{output}/slot-map"))
+    shards.write_shards(docs, slot_map, f"{output}/records")
+    index = shards.shard_index(shards.read_shards(spark, f"{output}/records"))
+    return index.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"),
+    )
