@@ -20,9 +20,14 @@ def calendar_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_PREFIX), text.try_cast("date"))
 
 
+def plain_day(text: Column) -> Column:
+    """``text`` read as exactly ``yyyy-M-d``; null when it is anything else."""
+    return F.when(text.rlike(_DAY_ONLY), text.try_cast("date"))
+
+
 def strict_day(text: Column, what: str = "purchase_date") -> Column:
     """``text`` read as exactly ``yyyy-M-d``; anything else stops the job naming the value."""
-    day = F.when(text.rlike(_DAY_ONLY), text.try_cast("date"))
+    day = plain_day(text)
     return F.when(day.isNotNull(), day).otherwise(
         F.raise_error(F.concat(F.lit(f"unreadable {what}: "), F.coalesce(text, F.lit("NULL"))))
     )

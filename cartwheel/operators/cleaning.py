@@ -173,3 +173,22 @@ def clean_records(df: DataFrame, rules: dict[str, Column] | None = None) -> Data
     """
     kept = drop_violations(extract_json_fields(drop_missing(df)), rules)
     return kept.dropDuplicates(df.columns)
+
+
+def rejected_records(df: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
+    """The distinct records that :func:`clean_records` does not keep, with every reason.
+
+    Added are three lists, empty rather than null: ``missing`` names the required
+    columns without a value, ``violated`` the rules that the record breaks, and
+    ``undecided`` those that cannot be tested because a value is missing or unreadable.
+    """
+    rules = rules or default_rules()
+    named = lambda tests: F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in tests.items())))
+    reasons = {
+        "missing": named({c: ~complete(df, [c]) for c in REQUIRED}),
+        "violated": named(rules),
+        "undecided": named({name: rule.isNull() for name, rule in rules.items()}),
+    }
+    judged = extract_json_fields(df).withColumns(reasons).select(*df.columns, *reasons)
+    removed = judged.where((F.size("missing") > 0) | (F.size("violated") > 0) | (F.size("undecided") > 0))
+    return removed.dropDuplicates(df.columns)

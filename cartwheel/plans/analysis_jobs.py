@@ -16,6 +16,7 @@ from cartwheel.operators import baskets as B
 from cartwheel.operators import items as I
 from cartwheel.operators.labels import CATEGORY, PAYMENT, REFUND, Labels
 from cartwheel.operators import models as M
+from cartwheel.operators import pairs as P
 from cartwheel.operators.shaping import association_report, percent, to_matrix
 from cartwheel.plans import inputs
 from cartwheel.session import ensure_checkpoint_dir, fresh_dir
@@ -43,6 +44,13 @@ def _baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
     return B.basket_histogram(orders, names), names
 
 
+def _stored_baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
+    """The basket histogram, stored (256 rows with eight categories) for jobs that need it more than once."""
+    ensure_checkpoint_dir(spark)
+    hist, names = _baskets(spark, folder)
+    return hist.checkpoint(eager=True), names
+
+
 def _items(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels, DataFrame]:
     orders, names = _load(spark, folder)
     return I.item_histogram(orders, names), names, orders
@@ -76,7 +84,7 @@ def category_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _category_metrics(spark: SparkSession, folder: str) -> tuple[DataFrame, Labels]:
-    hist, names = _baskets(spark, folder)
+    hist, names = _stored_baskets(spark, folder)
     return B.category_metrics(hist, names), names
 
 
@@ -119,13 +127,13 @@ def category_confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_category_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Category sets of any size held by at least 2% of orders."""
-    hist, _ = _baskets(spark, folder)
+    hist, _ = _stored_baskets(spark, folder)
     return B.frequent_itemsets(hist, 0.02)
 
 
 def multi_category_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules from a category set to one further category, support 0.02, confidence 0.5."""
-    hist, _ = _baskets(spark, folder)
+    hist, _ = _stored_baskets(spark, folder)
     return B.multi_category_rules(B.frequent_itemsets(hist, 0.02), 0.5)
 
 
@@ -292,6 +300,11 @@ def refund_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return M.refund_propensity(orders, names)
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most often bought with each product."""
+    return P.bought_together(inputs.orders(spark, folder), 10)
+
+
 # --- the whole analysis ------------------------------------------------------
 
 

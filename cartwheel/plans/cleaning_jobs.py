@@ -192,6 +192,13 @@ def cleaning_chain(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.parquet(output)
 
 
+def cleaning_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write and return the records that cleaning removes, with all reasons, for repair."""
+    output = output or fresh_dir(spark, "cleaning_rejects")
+    write_parquet(C.rejected_records(inputs.records_to_parse(spark, folder)), output)
+    return spark.read.parquet(output)
+
+
 def _share(part: int, whole: int):
     return part / whole if whole else None
 

@@ -55,3 +55,9 @@ def test_basket_analysis_shuffles_baskets_not_orders(spark, sf001):
     text = plan(analysis_jobs.category_counts(spark, sf001))
     assert scans(text) == 1
     assert "HashAggregate" in text
+
+
+def test_orders_are_read_once_for_all_category_metrics(spark, sf0001):
+    """The metrics need the number of orders as well as the pair counts; both come from one stored histogram."""
+    for job in (analysis_jobs.category_support, analysis_jobs.focus_associations):
+        assert scans(plan(job(spark, sf0001))) == 0
