@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.session import fresh_dir
@@ -12,6 +16,10 @@ from cartwheel.session import fresh_dir
 ONE_TASK_LINKS = 10_000
 
 
+#: The folder of intermediate tables that :func:`settled` deletes, while it runs.
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
@@ -19,11 +27,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     neither for a second use nor after an executor is lost.
     """
     spark = df.sparkSession
-    folder = fresh_dir(spark, name)
+    scratch = _SCRATCH.get()
+    folder = f"{scratch}/{name}-{uuid.uuid4().hex[:12]}" if scratch else fresh_dir(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def settled(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``make`` returns, then delete all tables that it stored on the way."""
+    scratch = fresh_dir(spark, f"{name}-steps")
+    outer = _SCRATCH.set(scratch)
+    try:
+        result = make()
+        _SCRATCH.reset(outer)
+        return stored(result, name)
+    finally:
+        if _SCRATCH.get() == scratch:
+            _SCRATCH.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(scratch)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (``a``, ``b``, both long) with its component.
 
