@@ -284,6 +284,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             again = np.zeros(len(at), bool)
             equal = lambda x: x[order[1:]] == x[order[:-1]]
             again[order[1:]] = equal(gram) & equal(digest) & equal(windows)
+            # Covered windows of frequent grams lie next to each other: together they are one row.
+            joins = again & single
+            joins[1:] &= joins[:-1] & (owner[1:] == owner[:-1]) & (at[1:] == at[:-1] + 1)
+            joins[:1] = False
+            first = np.flatnonzero(~joins)
+            windows = np.add.reduceat(windows, first) if len(first) else windows
+            at, place, ids, gram, digest, twice, again, settled = (x[first] for x in (at, place, ids, gram, digest, twice, again, settled))
             ends = at + windows + LENGTH - 1
             whole = data.tobytes()
             texts = [None if skip else whole[a:b] for a, b, skip in zip(at.tolist(), ends.tolist(), (again | settled).tolist())]
