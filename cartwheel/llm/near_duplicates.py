@@ -4,10 +4,11 @@ One hash function orders all shingles; the sketch of a document is its ``k``
 smallest hashes.  Runs of three neighbouring sketch values are the keys of
 inverted lists: documents of similarity 0.8 share such a run unless chance
 breaks every run of the sketch (less than one pair in 10**10), while unrelated
-documents hardly ever do, even if they share frequent shingles.  In every list
-each document is compared with the list's first one through their sketches,
-which gives groups that hold all similar pairs; the full shingle sets are then
-compared inside the groups.
+documents hardly ever do, even if they share frequent shingles.  Similar documents
+have sets of similar size, so there are lists for each size; short copies do not meet
+the long documents that quote them.  In every list each document is compared with the
+list's first one through their sketches, which gives groups that hold all similar
+pairs; the full shingle sets are then compared inside the groups.
 
 Documents with the same set of shingles are one document until the very end.
 """
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.components import connected_components, stored
+from cartwheel.llm.components import connected_components, settled, stored
 from cartwheel.llm.text_batches import byte_codes, byte_set, mix, span_hashes, span_sums, text_chunks, word_spans
 
 SKETCH_SIZE = 64
@@ -124,6 +125,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     included, have an empty set and are linked with nothing.  Rows without
     ``doc_id`` are left out; of several rows with one ``doc_id`` the fullest counts.
     """
+    return settled(docs.sparkSession, "near-duplicates", lambda: grouped(docs, width, percent))
+
+
+def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """What :func:`near_duplicates` returns, from tables that are not needed afterwards."""
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sets = stored(sketches(docs, width), "sketches")
     alike = ["n_shingles", "digest", "digest2"]
@@ -132,14 +138,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     repeated = first.where("copies > 1").drop("copies")
     # Only the first document of each class of equal sets goes on.
     distinct = filled.join(repeated, alike, "left").where("same is null or same = doc_id")
+    distinct = stored(distinct.where("n_shingles > 3").select("doc_id", "n_shingles", "sketch"), "distinct-sketches")
 
     runs = F.expr(f"transform(sequence(1, size(sketch)), i -> xxhash64(slice(concat(sketch, slice(sketch, 1, {RUN - 1})), i, {RUN})))")
     # A sketch that holds the whole set is closed to a circle: then some run survives any allowed change.
     open_runs = F.expr(f"transform(sequence(1, size(sketch) - {RUN - 1}), i -> xxhash64(slice(sketch, i, {RUN})))")
     keys = F.when(F.col("n_shingles") <= SKETCH_SIZE, runs).otherwise(open_runs)
-    postings = distinct.where("n_shingles > 3").select("doc_id", F.explode(F.array_distinct(keys)).alias("key"))
+    # Sizes between two powers of 2 are one class; those just below a power also belong to the next.
+    classes = F.array_distinct(F.array(*(F.floor(F.log2(F.col("n_shingles") * x)) for x in (1.0, 100 / percent + 1e-9))))
+    postings = distinct.select("doc_id", F.explode(classes).alias("class"), F.array_distinct(keys).alias("keys"))
+    postings = postings.select("doc_id", F.explode(F.transform("keys", lambda key: F.xxhash64(key, "class"))).alias("key"))
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("length")).where("length > 1")
-    pairs = postings.join(lists, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    pairs = stored(postings.join(lists, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), "sketch-pairs")
     side = lambda name: distinct.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
