@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.components import stored
 from cartwheel.llm.positions import placed
 from cartwheel.llm.text_batches import byte_set, text_chunks, word_spans
 
@@ -157,7 +158,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, seed: int = 4
     """
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")).cast("binary"), 256), 1, 8), 16, 10)
     uniform = (draw.cast("double") + 0.5) / F.lit(4294967296.0)
-    scored = weighted(docs, target).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Stored, because dealing rows by ranges reads them twice.
+    scored = stored(weighted(docs, target), "weights").withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     # A text of n words has n + (n - 1) + (n - 2) features if it has two words or more.
     able = F.col("score").isNotNull() & (F.col("n_features") >= sum(LEAST_WORDS - i for i in range(WIDEST)))
     ranked = placed(scored.withColumn("able", able), [F.desc("able"), F.desc("score"), F.asc("doc_id")])
