@@ -65,15 +65,22 @@ def item_histogram(orders: DataFrame, labels: Labels, threshold: float = HIGH_VA
     ).agg(F.count(F.lit(1)).alias("items"))
 
 
-def histogram_of_items(items: DataFrame, labels: Labels, threshold: float = HIGH_VALUE) -> DataFrame:
-    """:func:`item_histogram` over item rows carrying their order's payment, status and date."""
-    return items.groupBy(
-        labels.translate(F.col("payment_method"), PAYMENT).alias("payment"),
-        labels.translate(F.col("payment_status"), REFUND, strict=False).alias("refund_status"),
-        strict_quarter(F.col("purchase_date")).alias("quarter"),
-        labels.translate(F.col("major_category"), CATEGORY).alias("category"),
-        (F.col("price") > F.lit(threshold)).alias("high_value"),
-    ).agg(F.count(F.lit(1)).alias("items"))
+def histogram_of_items(
+    items: DataFrame, labels: Labels, threshold: float = HIGH_VALUE, fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """:func:`item_histogram` over item rows carrying their order's payment, status and date.
+
+    With ``fields`` only these columns are built, so that an unreadable value
+    elsewhere does not stop a job that has no use for it.
+    """
+    columns = {
+        "payment": labels.translate(F.col("payment_method"), PAYMENT),
+        "refund_status": labels.translate(F.col("payment_status"), REFUND, strict=False),
+        "quarter": strict_quarter(F.col("purchase_date")),
+        "category": labels.translate(F.col("major_category"), CATEGORY),
+        "high_value": F.col("price") > F.lit(threshold),
+    }
+    return items.groupBy(*(columns[name].alias(name) for name in fields or columns)).agg(F.count(F.lit(1)).alias("items"))
 
 
 def order_count(orders: DataFrame) -> Column:

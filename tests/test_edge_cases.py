@@ -59,3 +59,16 @@ def test_missing_required_columns_are_all_named(spark, tmp_path):
     records.write.parquet(str(folder / "user_records.parquet"))
     with pytest.raises(ValueError, match="missing required columns"):
         profiling_jobs.null_check(spark, str(folder))
+
+
+def test_only_the_fields_in_use_are_validated(spark):
+    """A missing payment does not stop the seasons, nor an unreadable date the payments."""
+    labels = Labels(spark.createDataFrame(LABELS, "label string, kind string, english string"))
+    schema = "payment_method string, payment_status string, purchase_date string, major_category string, price double"
+    unpaid = spark.createDataFrame([(None, None, "2022-5-1", "服装用品", 1.0)], schema)
+    undated = spark.createDataFrame([("现金", None, "soon", "unknown", 6000.0)], schema)
+    assert [r["quarter"] for r in I.histogram_of_items(unpaid, labels, fields=("quarter", "category")).collect()] == [2]
+    assert [r["high_value"] for r in I.histogram_of_items(undated, labels, fields=("payment", "high_value")).collect()] == [True]
+    for table in (unpaid, undated):
+        with pytest.raises(Exception, match="unknown|unreadable"):
+            I.histogram_of_items(table, labels).collect()
