@@ -10,17 +10,23 @@ the long documents that quote them.  In every list each document is compared wit
 list's first one through their sketches, which gives groups that hold all similar
 pairs; the full shingle sets are then compared inside the groups.
 
+The first document of a list may be unlike the others, as where many pages share one
+passage.  Documents that such a list may have kept apart get new lists, of their rarest
+shingles: two sets of similarity 0.8 always have one of the rarest fifth in common.
+This is repeated until so few are left that one task can compare them all.
+
 Documents with the same set of shingles are one document until the very end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components, settled, stored
@@ -31,6 +37,9 @@ RUN = 3
 #: Sketches below this estimated similarity do not join a group.  It is far below
 #: the similarity that counts, as the first document of a list need not be a copy itself.
 GROUP_FROM = 0.35
+#: From this estimate on, whatever is similar to the one document is also in the group of the
+#: other: similarities to a third document differ by at most 0.2, and the rest is room for error.
+SETTLED_FROM = 0.75
 #: Documents that one task compares; larger groups are cut into blocks.
 BLOCK_DOCUMENTS = 3000
 
@@ -63,22 +72,22 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return np.searchsorted(row_of[new], np.arange(texts + 1)), shingles[new]
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the size of its shingle set, two digests of the set, and its sketch."""
+def sketches(docs: DataFrame, width: int, length: int = SKETCH_SIZE) -> DataFrame:
+    """Per document the size of its shingle set, two digests of the set, and its ``length`` smallest hashes."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches, "text"):
             ends, shingles = shingle_sets(data, offsets, width)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles, seed)))) for seed in (1, 2)]
             size = np.diff(ends)
-            kept = np.arange(len(shingles)) - np.repeat(ends[:-1], size) < SKETCH_SIZE
+            kept = np.arange(len(shingles)) - np.repeat(ends[:-1], size) < length
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id").cast(pa.int64()),
                 "n_shingles": size.astype(np.int64),
                 "digest": (sums[0][ends[1:]] - sums[0][ends[:-1]]).view(np.int64),
                 "digest2": (sums[1][ends[1:]] - sums[1][ends[:-1]]).view(np.int64),
                 "sketch": pa.ListArray.from_arrays(
-                    np.concatenate(([0], np.cumsum(np.minimum(size, SKETCH_SIZE)))).astype(np.int32), shingles[kept].view(np.int64)
+                    np.concatenate(([0], np.cumsum(np.minimum(size, length)))).astype(np.int32), shingles[kept].view(np.int64)
                 ),
             })
 
@@ -138,33 +147,80 @@ def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     repeated = first.where("copies > 1").drop("copies")
     # Only the first document of each class of equal sets goes on.
     distinct = filled.join(repeated, alike, "left").where("same is null or same = doc_id")
-    distinct = stored(distinct.where("n_shingles > 3").select("doc_id", "n_shingles", "sketch"), "distinct-sketches")
+    # Smaller sets are similar only to equal ones.
+    distinct = distinct.where(F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * percent)
+    distinct = stored(distinct.select("doc_id", "n_shingles", "sketch"), "distinct-sketches")
+
+    close, keyed = [], distinct.select("doc_id", "n_shingles", run_keys(F.col("sketch"), F.col("n_shingles")).alias("keys"))
+    while True:
+        judged = stored(compare_sketches(first_pairs(keyed, percent), distinct), "judged-pairs")
+        close.append(judged.where(F.col("likeness") >= GROUP_FROM).select("a", "b"))
+        unlike = judged.where(F.col("likeness") < GROUP_FROM).select("a").distinct()
+        apart = judged.where(F.col("likeness") < SETTLED_FROM).join(unlike, "a", "left_semi")
+        apart = stored(apart.select(F.col("b").alias("doc_id")).distinct(), "apart")
+        if apart.count() <= BLOCK_DOCUMENTS:
+            break
+        keyed = rare_shingles(docs.join(apart, "doc_id", "left_semi"), width, percent)
+    groups = stored(connected_components(reduce(DataFrame.union, close)), "groups")
+    together = apart.select(F.col("doc_id").alias("node"), F.lit(-1).cast("long").alias("component"))
+
+    links = compare_groups(docs, groups, width, percent).union(compare_groups(docs, together, width, percent))
+    links = stored(links, "near-links")
+    found = connected_components(links)
+    own = sets.groupBy("doc_id").agg(F.max(F.struct(*alike)).alias("set")).select("doc_id", "set.*")
+    labelled = own.join(repeated, alike, "left").withColumn("node", F.coalesce("same", "doc_id"))
+    component = F.coalesce("component", "node")
+    return labelled.join(found, "node", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    )
+
 
-    runs = F.expr(f"transform(sequence(1, size(sketch)), i -> xxhash64(slice(concat(sketch, slice(sketch, 1, {RUN - 1})), i, {RUN})))")
+def run_keys(sketch: Column, n_shingles: Column) -> Column:
+    """Hashes of all runs of :data:`RUN` neighbouring sketch values."""
+    run = lambda values: lambda i: F.xxhash64(F.slice(values, i, RUN))
     # A sketch that holds the whole set is closed to a circle: then some run survives any allowed change.
-    open_runs = F.expr(f"transform(sequence(1, size(sketch) - {RUN - 1}), i -> xxhash64(slice(sketch, i, {RUN})))")
-    keys = F.when(F.col("n_shingles") <= SKETCH_SIZE, runs).otherwise(open_runs)
+    closed = F.concat(sketch, F.slice(sketch, 1, RUN - 1))
+    around = F.transform(F.sequence(F.lit(1), F.size(sketch)), run(closed))
+    along = F.transform(F.sequence(F.lit(1), F.size(sketch) - (RUN - 1)), run(sketch))
+    return F.array_distinct(F.when(n_shingles <= SKETCH_SIZE, around).otherwise(along))
+
+
+def rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Keys by which any two similar documents among ``docs`` meet: ``doc_id, n_shingles, keys``.
+
+    With all shingles in one order, the rarest first, two sets that have
+    ``percent`` of the larger one in common share a shingle among the first
+    ``100 - percent`` per cent of each, and one more.  Shingles of a single
+    document take up places there but are no keys.
+    """
+    whole = stored(sketches(docs, width, length=1 << 40), "whole-sets")
+    single = whole.select("doc_id", "digest", "n_shingles", F.explode("sketch").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
+    found = single.join(common, "shingle").groupBy("doc_id", "digest", "n_shingles").agg(ranked)
+    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    places = F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int")
+    return found.select("doc_id", "n_shingles", F.slice("ranked", F.lit(1), places).getField("shingle").alias("keys"))
+
+
+def first_pairs(keyed: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of the first document of a list and each other one in it."""
     # Sizes between two powers of 2 are one class; those just below a power also belong to the next.
     classes = F.array_distinct(F.array(*(F.floor(F.log2(F.col("n_shingles") * x)) for x in (1.0, 100 / percent + 1e-9))))
-    postings = distinct.select("doc_id", F.explode(classes).alias("class"), F.array_distinct(keys).alias("keys"))
+    postings = keyed.select("doc_id", F.explode(classes).alias("class"), "keys")
     postings = postings.select("doc_id", F.explode(F.transform("keys", lambda key: F.xxhash64(key, "class"))).alias("key"))
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("length")).where("length > 1")
-    pairs = stored(postings.join(lists, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), "sketch-pairs")
+    pairs = postings.join(lists, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    return stored(pairs, "sketch-pairs")
+
+
+def compare_sketches(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``pairs`` with their ``likeness``: the share of the union's sketch that both sketches hold."""
     side = lambda name: distinct.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     pairs = pairs.join(side("a"), "a").join(side("b"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     common = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
-    close = pairs.where(F.size(common) >= GROUP_FROM * F.size(union)).select("a", "b")
-    groups = stored(connected_components(close), "groups")
-
-    links = stored(compare_groups(docs, groups, width, percent), "near-links")
-    found = connected_components(links)
-    own = sets.groupBy("doc_id").agg(F.max(F.struct(*alike)).alias("set")).select("doc_id", "set.*")
-    labelled = own.join(repeated, alike, "left").withColumn("node", F.coalesce("same", "doc_id"))
-    component = F.coalesce("component", "node")
-    return labelled.join(found, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+    return pairs.select("a", "b", (F.size(common) / F.size(union)).alias("likeness"))
 
 
 def compare_groups(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
@@ -172,7 +228,8 @@ def compare_groups(docs: DataFrame, groups: DataFrame, width: int, percent: int)
 
     A group of more than :data:`BLOCK_DOCUMENTS` is cut into blocks that share
     the group's first document.  Members that a block does not connect to it are
-    then compared with every other block, as a query set against all rows.
+    then put into blocks of their own, and each of these is compared with each
+    block of the group in a task that holds just the two.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
     members = groups.join(sizes, "component")
@@ -202,6 +259,13 @@ def compare_groups(docs: DataFrame, groups: DataFrame, width: int, percent: int)
     if large.isEmpty():
         return links.select("a", "b")
     links = stored(links, "block-links")
-    apart = links.where("a <> group").select(F.col("b").alias("doc_id")).distinct()
-    spread = large.join(apart, "doc_id").select("component", "blocks", "doc_id", F.explode(everywhere).alias("block"))
-    return links.select("a", "b").union(compare(large.union(spread).distinct()).select("a", "b"))
+    home = large.where("doc_id <> component")
+    unlinked = links.where("a <> group").select(F.col("b").alias("doc_id")).distinct()
+    unlinked = stored(home.join(unlinked, "doc_id"), "unlinked")
+    queries = unlinked.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("queries"))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    rows = home.join(queries, "component").withColumn("query", numbers("queries"))
+    asked = unlinked.join(queries, "component").withColumn("query", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("queries")))
+    both = rows.unionByName(asked.withColumn("block", numbers("blocks")))
+    tasks = both.select("component", "doc_id", (F.col("query") * F.col("blocks") + F.col("block")).alias("block")).distinct()
+    return links.select("a", "b").union(compare(tasks).select("a", "b"))
