@@ -11,9 +11,9 @@ list's first one through their sketches, which gives groups that hold all simila
 pairs; the full shingle sets are then compared inside the groups.
 
 The first document of a list may be unlike the others, as where many pages share one
-passage.  Documents that such a list may have kept apart get new lists, of their rarest
-shingles: two sets of similarity 0.8 always have one of the rarest fifth in common.
-This is repeated until so few are left that one task can compare them all.
+passage.  Documents that such a list may have kept apart get new lists, one for each of
+the rarer values of their sketches.  This is repeated until so few are left that one task
+can compare them all.
 
 Documents with the same set of shingles are one document until the very end.
 """
@@ -72,22 +72,22 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return np.searchsorted(row_of[new], np.arange(texts + 1)), shingles[new]
 
 
-def sketches(docs: DataFrame, width: int, length: int = SKETCH_SIZE) -> DataFrame:
-    """Per document the size of its shingle set, two digests of the set, and its ``length`` smallest hashes."""
+def sketches(docs: DataFrame, width: int) -> DataFrame:
+    """Per document the size of its shingle set, two digests of the set, and its sketch."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches, "text"):
             ends, shingles = shingle_sets(data, offsets, width)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles, seed)))) for seed in (1, 2)]
             size = np.diff(ends)
-            kept = np.arange(len(shingles)) - np.repeat(ends[:-1], size) < length
+            kept = np.arange(len(shingles)) - np.repeat(ends[:-1], size) < SKETCH_SIZE
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id").cast(pa.int64()),
                 "n_shingles": size.astype(np.int64),
                 "digest": (sums[0][ends[1:]] - sums[0][ends[:-1]]).view(np.int64),
                 "digest2": (sums[1][ends[1:]] - sums[1][ends[:-1]]).view(np.int64),
                 "sketch": pa.ListArray.from_arrays(
-                    np.concatenate(([0], np.cumsum(np.minimum(size, length)))).astype(np.int32), shingles[kept].view(np.int64)
+                    np.concatenate(([0], np.cumsum(np.minimum(size, SKETCH_SIZE)))).astype(np.int32), shingles[kept].view(np.int64)
                 ),
             })
 
@@ -160,7 +160,7 @@ def grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         apart = stored(apart.select(F.col("b").alias("doc_id")).distinct(), "apart")
         if apart.count() <= BLOCK_DOCUMENTS:
             break
-        keyed = rare_shingles(docs.join(apart, "doc_id", "left_semi"), width, percent)
+        keyed = rare_values(distinct.join(apart, "doc_id", "left_semi"), percent)
     groups = stored(connected_components(reduce(DataFrame.union, close)), "groups")
     together = apart.select(F.col("doc_id").alias("node"), F.lit(-1).cast("long").alias("component"))
 
@@ -185,22 +185,22 @@ def run_keys(sketch: Column, n_shingles: Column) -> Column:
     return F.array_distinct(F.when(n_shingles <= SKETCH_SIZE, around).otherwise(along))
 
 
-def rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Keys by which any two similar documents among ``docs`` meet: ``doc_id, n_shingles, keys``.
+def rare_values(sets: DataFrame, percent: int) -> DataFrame:
+    """Sketch values by which similar documents among ``sets`` meet: ``doc_id, n_shingles, keys``.
 
-    With all shingles in one order, the rarest first, two sets that have
-    ``percent`` of the larger one in common share a shingle among the first
-    ``100 - percent`` per cent of each, and one more.  Shingles of a single
-    document take up places there but are no keys.
+    The sketches of two sets of similarity 0.8 have at least half of their values
+    in common (51 of 64 on average, fewer than 32 in less than one pair in a
+    million), small sets held whole 0.8 of them.  With all values in one order,
+    the rarest first, they then share one among those that come before the rest
+    of that number.  Values of a single document take up places but are no keys.
     """
-    whole = stored(sketches(docs, width, length=1 << 40), "whole-sets")
-    single = whole.select("doc_id", "digest", "n_shingles", F.explode("sketch").alias("shingle"))
-    common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    ranked = F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
-    found = single.join(common, "shingle").groupBy("doc_id", "digest", "n_shingles").agg(ranked)
-    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    single = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
+    common = single.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("ranked")
+    found = single.join(common, "value").groupBy("doc_id", "n_shingles").agg(ranked)
+    needed = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(SKETCH_SIZE * percent // 160))
     places = F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int")
-    return found.select("doc_id", "n_shingles", F.slice("ranked", F.lit(1), places).getField("shingle").alias("keys"))
+    return found.select("doc_id", "n_shingles", F.slice("ranked", F.lit(1), places).getField("value").alias("keys"))
 
 
 def first_pairs(keyed: DataFrame, percent: int) -> DataFrame:
