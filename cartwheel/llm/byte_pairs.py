@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import unicodedata
 from array import array
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 #: How texts are split before merging: contractions, letters, numbers, other signs, white space.
 #: White space is spelled out as the Unicode property, which is what the public tokenizers mean by \s.
 WORDS = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 #: Distinct words whose ids a task remembers, to bound its memory.
@@ -85,6 +86,20 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def word_pattern(spark: SparkSession) -> str:
+    """:data:`WORDS` with the letters and numbers that Python's Unicode tables have and the older ones of Java lack."""
+    pattern = WORDS
+    for kind in "LN":
+        known = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c)[0] == kind)
+        missing = spark._jvm.java.util.regex.Pattern.compile(rf"\p{{{kind}}}+").matcher(known).replaceAll("")
+        codes = np.array([ord(c) for c in missing], np.int64)
+        ranges = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1) if len(codes) else []
+        spelled = "".join(f"\\x{{{r[0]:X}}}-\\x{{{r[-1]:X}}}" for r in ranges)
+        if spelled:  # only characters that Java takes for unassigned are held against the ranges
+            pattern = pattern.replace(rf"\p{{{kind}}}", rf"\p{{{kind}}}[\p{{Cn}}&&[{spelled}]]")
+    return pattern
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text: ``doc_id``, the columns to ``keep`` (long ones) and ``ids`` (array of int).
 
@@ -123,7 +138,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ())
                     "ids": pa.ListArray.from_arrays(tokens.astype(np.int32), ids),
                 })
 
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), 0)
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(word_pattern(docs.sparkSession)), 0)
     schema = ", ".join(f"{name} long" for name in ("doc_id", *keep)) + ", ids array<int>"
     return docs.select("doc_id", *keep, words.alias("words")).mapInArrow(apply, schema)
 
