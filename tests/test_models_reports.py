@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning as C
+from cartwheel.operators import models
+from cartwheel.operators.labels import Labels
 from cartwheel.plans import analysis_jobs, records_jobs
 
 
@@ -17,6 +19,26 @@ def test_refund_model_reports_held_out_quality(spark, sf001):
     assert row["accuracy"] >= min(row["refund_rate"], 1 - row["refund_rate"])
 
 
+def test_refund_model_learns_what_decides_refunds(spark, sf001):
+    """Real orders whose status is rewritten for the test: dear ones are refunded, the others are not."""
+    orders = spark.read.parquet(f"{sf001}/enriched_orders.parquet")
+    names = spark.read.parquet(f"{sf001}/label_names.parquet")
+    refund = names.where("kind = 'refund'").first()["label"]
+    dearest = F.array_max(F.transform("items", lambda x: x["price"]))
+    middle = orders.agg(F.median(dearest)).first()[0]
+    orders = orders.withColumn("payment_status", F.when(dearest > middle, refund).otherwise("paid"))
+    row = models.refund_propensity(orders, Labels(names)).first()
+    assert row["auc"] > 0.95 and row["accuracy"] > max(row["refund_rate"], 1 - row["refund_rate"]) + 0.2
+
+
+def test_models_of_empty_tables(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/enriched_orders.parquet").limit(0)
+    row = models.refund_propensity(orders, Labels(spark.read.parquet(f"{sf001}/label_names.parquet"))).first()
+    assert row.asDict() == {"train_orders": 0, "test_orders": 0, "refund_rate": None, "auc": None, "accuracy": None}
+    clean = C.clean_records(spark.read.parquet(f"{sf001}/user_records.parquet").limit(0))
+    assert models.customer_segments(clean).collect() == []
+
+
 def test_segments_cover_the_clean_customers(spark, sf001):
     segments = records_jobs.customer_segments(spark, sf001).collect()
     clean = C.clean_records(spark.read.parquet(f"{sf001}/user_records.parquet")).filter(~F.isnan("income")).select("id").distinct().count()
