@@ -77,6 +77,28 @@ def category_sequences(items: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
+def recommendations(items: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:
+    """For every customer the ``k`` products closest to what the customer owns: ``id, rank, product_id, score``.
+
+    ``related`` is what :func:`cartwheel.operators.pairs.related_products` returns.  The
+    score of a product is the sum of its closeness to each owned product that lists it;
+    ties go to the smaller id, owned products are never offered, and customers without
+    candidates have no row.  Owned products travel with the candidates and meet them in
+    one aggregation, and each task ranks before the shuffle, so that a customer with very
+    many products is never gathered.
+    """
+    owned = items.select("id", "product_id").distinct()
+    own = F.array(F.struct("product_id", F.lit(None).cast("double").alias("closeness")))
+    every = F.concat(own, F.coalesce("related", F.slice(own, 1, 0)))
+    offers = owned.join(related, "product_id", "left").select("id", F.inline(every))
+    scored = offers.groupBy("id", "product_id").agg(
+        F.round(F.sum("closeness"), 9).alias("score"), F.bool_or(F.col("closeness").isNull()).alias("owned")
+    )
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "product_id")
+    ranked = scored.where("not owned").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("id", "rank", "product_id", "score")
+
+
 def retention_cohorts(orders: DataFrame) -> DataFrame:
     """Of the customers of each first-purchase month, how many buy again in every later month.
 

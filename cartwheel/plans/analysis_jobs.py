@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets as B
+from cartwheel.operators import demand as D
 from cartwheel.operators import items as I
 from cartwheel.operators.labels import CATEGORY, PAYMENT, REFUND, Labels
 from cartwheel.operators import models as M
@@ -305,6 +306,11 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return P.bought_together(inputs.orders(spark, folder), 10)
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of every product to expect next quarter, and the same forecast for the latest one."""
+    return D.demand_forecast(inputs.orders(spark, folder))
+
+
 # --- the whole analysis ------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import customers as K
 from cartwheel.operators import enrichment as E
+from cartwheel.operators import pairs as P
 from cartwheel.operators.labels import Labels
 from cartwheel.plans import inputs
 from cartwheel.session import fresh_dir, numbered
@@ -37,6 +38,11 @@ def category_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return K.category_sequences(purchased_items(spark, folder), Labels(inputs.label_names(spark, folder)))
 
 
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products to offer each customer next, from what is bought together."""
+    return K.recommendations(purchased_items(spark, folder), P.related_products(inputs.orders(spark, folder), 10), 10)
+
+
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each month's new customers that buys again in every later month."""
     return K.retention_cohorts(purchased_items(spark, folder))
