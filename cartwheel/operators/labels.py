@@ -2,14 +2,17 @@
 
 The dictionary table has columns ``label, kind, english`` with kinds
 ``category`` (major categories), ``payment`` (payment methods) and ``refund``
-(refund states).  A dictionary is small configuration: it is read once, its
-size checked, and turned into a literal map so that translation happens inside
-each row, with no join and no shuffle.
+(refund states).  A dictionary is configuration: it is read once and turned into
+a literal, so that translation happens inside each row, with no join and no
+shuffle.  The literal is a list of small maps, one for each checksum of a label
+modulo their number, so a lookup costs the same in a dictionary of eight labels
+and in one of a hundred thousand.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+import json
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,51 +21,51 @@ CATEGORY = "category"
 PAYMENT = "payment"
 REFUND = "refund"
 
-# Upper bound on the entries of one label dictionary.
-MAX_DICTIONARY_ROWS = 10_000
+# Labels that share one of a dictionary's maps, on average.
+LABELS_PER_MAP = 8
 
 
 class Labels:
-    """The label dictionaries of one ``label_names`` table, read once."""
+    """The label dictionaries of one ``label_names`` table, read once.
+
+    Rows with a null are passed over.  There is no limit on the number of labels but
+    the session's ``spark.driver.maxResultSize``.
+    """
 
     def __init__(self, label_names: DataFrame):
-        rows = label_names.select("label", "kind", "english").limit(MAX_DICTIONARY_ROWS + 1).collect()
-        if len(rows) > MAX_DICTIONARY_ROWS:
-            raise ValueError(f"label dictionary holds more than {MAX_DICTIONARY_ROWS} entries")
         self.spark: SparkSession = label_names.sparkSession
         self.by_kind: dict[str, dict[str, str]] = {}
-        for r in rows:
+        for r in label_names.select("label", "kind", "english").dropna().collect():
             self.by_kind.setdefault(r["kind"], {})[r["label"]] = r["english"]
 
     def names(self, kind: str) -> list[str]:
         """Sorted English names of one kind."""
         return sorted(set(self.by_kind.get(kind, {}).values()))
 
-    def mapping(self, kind: str) -> Column:
-        """Literal map from label to English name for one kind."""
-        entries = self.by_kind.get(kind, {})
-        if not entries:
-            return F.create_map().cast("map<string,string>")
-        return F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(entries.items()))])
-
     def translate(self, label: Column, kind: str, strict: bool = True) -> Column:
         """English name of ``label``; a missing label stops the job naming it, or gives null."""
-        english = F.try_element_at(self.mapping(kind), label)
+        english = looked_up(self.by_kind.get(kind, {}), label)
         if not strict:
             return english
         return F.when(english.isNotNull(), english).otherwise(unknown_label(kind, label))
 
     def to_label(self, english: Column, kind: str) -> Column:
         """The dictionary label whose English name is ``english``."""
-        entries = {v: k for k, v in sorted(self.by_kind.get(kind, {}).items())}
-        m = F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(entries.items()))])
-        return F.try_element_at(m, english)
+        return looked_up({v: k for k, v in sorted(self.by_kind.get(kind, {}).items())}, english)
 
     def grid(self, row_kind: str, col_kind: str, row: str, col: str) -> DataFrame:
         """Every pair of an English name of ``row_kind`` with one of ``col_kind``."""
-        return self.spark.createDataFrame(
-            [(a, b) for a in self.names(row_kind) for b in self.names(col_kind)], f"{row} string, {col} string"
-        )
+        side = lambda kind, name: F.explode(F.from_json(F.lit(json.dumps(self.names(kind))), "array<string>")).alias(name)
+        return self.spark.range(1).select(side(row_kind, row)).select(row, side(col_kind, col))
+
+
+def looked_up(entries: dict[str, str], text: Column) -> Column:
+    """The value of ``entries`` for ``text``, null when there is none."""
+    maps: list[dict[str, str]] = [{} for _ in range(len(entries) // LABELS_PER_MAP + 1)]
+    for key, value in entries.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")  # folded once, when the query is planned
+    return F.try_element_at(F.get(literal, F.crc32(text.cast("binary")) % len(maps)), text)
 
 
 def unknown_label(kind: str, label: Column) -> Column:
