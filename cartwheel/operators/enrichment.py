@@ -63,11 +63,16 @@ def matched_items(
     Columns: ``keep`` columns, ``item_pos`` (0-based among all the record's
     items), ``product_id`` and the catalog's ``category, price, major_category``.
     """
+    return join_products(accepted, lookup(index, max_broadcast), keep)
+
+
+def join_products(accepted: DataFrame, products: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`matched_items` with a product table that :func:`lookup` has prepared."""
     keep = keep or []
     exploded = accepted.select(*keep, F.posexplode("item_ids").alias("item_pos", "product_id")).filter(
         F.col("product_id").isNotNull()
     )
-    return exploded.join(lookup(index, max_broadcast), "product_id", "inner").select(
+    return exploded.join(products, "product_id", "inner").select(
         *keep, F.col("item_pos").cast("int").alias("item_pos"), "product_id", "category", "price", "major_category"
     )
 
@@ -98,9 +103,14 @@ def rejects_of(parsed: DataFrame, column: str = "purchase_history") -> DataFrame
 
 def orders_of(parsed: DataFrame, index: DataFrame, max_broadcast: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
     """Orders from the accepted rows of :func:`parsed_purchases` (see :func:`build_orders`)."""
+    return nested_orders(parsed, lookup(index, max_broadcast))
+
+
+def nested_orders(parsed: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`orders_of` with a product table that :func:`lookup` has prepared, for jobs that work in batches."""
     fields = ["_row", "payment_method", "payment_status", "purchase_date"]
     accepted = parsed.filter(F.col("reason").isNull()).select(*fields, "item_ids")
-    matched = matched_items(accepted, index, keep=fields, max_broadcast=max_broadcast)
+    matched = join_products(accepted, products, keep=fields)
     nested = matched.groupBy(*fields).agg(
         F.array_sort(
             F.collect_list(

@@ -14,11 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import strict_day, strict_quarter
+from cartwheel.operators.baskets import basket
 from cartwheel.operators.labels import CATEGORY, PAYMENT, REFUND, Labels
 from cartwheel.operators.shaping import densify, ratio
+from cartwheel.session import ensure_checkpoint_dir
 
 HIGH_VALUE = 5000.0
 
+# What an order adds to the histograms: its basket as a whole, and each item.
+ENTRIES = "array<struct<whole: boolean, basket: array<string>, category: string, high_value: boolean>>"
+
 
 def order_items(orders: DataFrame, labels: Labels) -> DataFrame:
     """One row per purchased item with English category, payment, refund state and quarter.
@@ -65,6 +70,40 @@ def item_histogram(orders: DataFrame, labels: Labels, threshold: float = HIGH_VA
     ).agg(F.count(F.lit(1)).alias("items"))
 
 
+def order_histograms(orders: DataFrame, labels: Labels, threshold: float = HIGH_VALUE) -> tuple[DataFrame, DataFrame]:
+    """The basket histogram and the item histogram from one read of the orders.
+
+    Each order gives one row for its basket and one for each of its items, counted in
+    a single aggregation; the few thousand counts are stored, and both are taken from them.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+
+    def entry(whole, content, category, high_value):
+        return F.struct(
+            F.lit(whole).alias("whole"), content.alias("basket"), category.alias("category"), high_value.alias("high_value")
+        )
+
+    none = F.lit(None)
+    order = entry(True, basket(labels), none.cast("string"), none.cast("boolean"))
+    items = F.transform(
+        "items",
+        lambda x: entry(False, none.cast("array<string>"), labels.translate(x["major_category"], CATEGORY), x["price"] > threshold),
+    )
+    rows = orders.select(
+        labels.translate(F.col("payment_method"), PAYMENT).alias("payment"),
+        labels.translate(F.col("payment_status"), REFUND, strict=False).alias("refund_status"),
+        strict_quarter(F.col("purchase_date")).alias("quarter"),
+        F.inline(F.concat(F.array(order), F.coalesce(items, F.array().cast(ENTRIES)))),
+    )
+    of_items = ["payment", "refund_status", "quarter"]
+    keys = [F.when(~F.col("whole"), F.col(c)).alias(c) for c in of_items] + ["whole", "basket", "category", "high_value"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return (
+        counts.where("whole").select("basket", F.col("n").alias("orders")),
+        counts.where("not whole").select(*of_items, "category", "high_value", F.col("n").alias("items")),
+    )
+
+
 def histogram_of_items(
     items: DataFrame, labels: Labels, threshold: float = HIGH_VALUE, fields: tuple[str, ...] | None = None
 ) -> DataFrame:

@@ -322,10 +322,8 @@ def purchase_analysis(spark: SparkSession, folder: str, output: str | None = Non
     quarterly counts and matrices are written as CSV below ``output``.
     """
     output = output or fresh_dir(spark, "purchase_analysis")
-    ensure_checkpoint_dir(spark)
     orders, names = _load(spark, folder)
-    baskets = B.basket_histogram(orders, names).checkpoint(eager=True)
-    items = I.item_histogram(orders, names).checkpoint(eager=True)
+    baskets, items = I.order_histograms(orders, names)
     n = B.order_total(baskets)
     categories = names.names(CATEGORY)
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from cartwheel.functions.rules import default_rules
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import enrichment as E
 from cartwheel.plans import inputs
-from cartwheel.session import ensure_checkpoint_dir, fresh_dir, numbered, spread
+from cartwheel.session import fresh_dir, numbered, spread
 from cartwheel.sources.files import ORDER_SCHEMA, read_stream
 from cartwheel.streaming.order_streams import run
 
@@ -20,27 +21,35 @@ def records_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return read_stream(spark, path, spark.read.parquet(path).schema, files_per_batch)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row; equal rows, and only these, have equal digests.
+
+    Numbers count as equal when Spark groups them together: 0.0 and -0.0 do.
+    """
+    value = lambda f: F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
+    return F.unhex(F.sha2(F.to_json(F.struct(*(value(f).cast("string").alias(f.name) for f in df.schema))), 256))
+
+
 def records_cleaning_stream(
     spark: SparkSession, folder: str, output: str | None = None, checkpoint: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each distinct complete record passing every rule to Parquet, once.
 
-    The row-local filters run first; streaming deduplication then keeps the
-    surviving rows seen so far as state, so a row equal to any earlier one is
-    never emitted again.  The file sink's commit log makes each row land
-    exactly once across restarts.
+    Streaming deduplication keeps a SHA-256 of every surviving row as state, so a
+    row equal to any earlier one is never emitted again, however long the rows
+    are.  The file sink's commit log makes each row land exactly once across
+    restarts.
     """
     output = output or fresh_dir(spark, "records_cleaning_stream")
     checkpoint = checkpoint or f"{output}_progress"
     stream = records_stream(spark, folder, files_per_batch)
-    columns = stream.columns
-    # Deduplication needs rows hashed on all their columns; doing that exchange
-    # before the filters also spreads the JSON parsing over every task.
+    # Incomplete rows go before the exchange. It hashes by the digest, as deduplication
+    # needs it, and so spreads the JSON parsing over every task as well.
+    complete = C.drop_missing(stream).withColumn("_digest", row_digest(stream))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread_rows = stream.repartition(partitions, *[F.col(c) for c in columns])
-    cleaned = C.drop_violations(C.extract_json_fields(C.drop_missing(spread_rows)), default_rules())
-    deduped = cleaned.dropDuplicates(columns)
+    parsed = C.extract_json_fields(complete.repartition(partitions, "_digest"))
+    deduped = C.drop_violations(parsed, default_rules()).dropDuplicates(["_digest"]).drop("_digest")
     query = (
         deduped.writeStream.outputMode("append")
         .format("parquet")
@@ -62,19 +71,18 @@ def enrichment_stream(
     Each micro-batch is parsed once (kept only while the batch is written),
     then writes its orders and rejects to folders named by batch id,
     replacing them if the batch is replayed after a failure, so every record
-    contributes exactly once.  The product lookup is checkpointed once
+    contributes exactly once.  The product lookup is prepared once
     and reused by every batch.
     """
     output = output or fresh_dir(spark, "enrichment_stream")
     checkpoint = checkpoint or f"{output}/_progress"
-    ensure_checkpoint_dir(spark)
-    index = inputs.product_index(spark, folder).checkpoint(eager=True)
+    products = E.lookup(inputs.product_index(spark, folder))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         parsed = E.parsed_purchases(spread(numbered(batch))).persist()
         try:
             E.rejects_of(parsed).write.mode("overwrite").parquet(f"{output}/rejects/batch-{batch_id:09d}")
-            E.orders_of(parsed, index).write.mode("overwrite").option("ignoreNullFields", False).json(
+            E.nested_orders(parsed, products).write.mode("overwrite").option("ignoreNullFields", False).json(
                 f"{output}/orders/batch-{batch_id:09d}"
             )
         finally:

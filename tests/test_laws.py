@@ -7,13 +7,14 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from compare import spark_rows
 from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets as B
 from cartwheel.operators import cleaning as C
 from cartwheel.operators import items as I
 from cartwheel.operators.labels import CATEGORY, Labels
-from cartwheel.plans import analysis_jobs, cleaning_jobs, profiling_jobs, records_jobs
+from cartwheel.plans import analysis_jobs, cleaning_jobs, inputs, profiling_jobs, records_jobs
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +167,15 @@ def test_cleaning_chain_matches_filters_then_dedup(spark, odd):
     direct = C.drop_violations(C.extract_json_fields(C.drop_missing(records))).dropDuplicates()
     assert chain.count() == direct.count()
     assert chain.subtract(direct).count() == 0 and chain.distinct().count() == chain.count()
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_joint_histograms_equal_the_single_ones(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    labels = Labels(inputs.label_names(spark, folder))
+    orders = inputs.orders(spark, folder)
+    nothing = orders.limit(1).withColumn("items", F.slice("items", 1, 0))  # an order without items has an empty basket
+    orders = orders.unionByName(nothing)
+    baskets, items = I.order_histograms(orders, labels)
+    assert spark_rows(baskets) == spark_rows(B.basket_histogram(orders, labels))
+    assert spark_rows(items) == spark_rows(I.item_histogram(orders, labels))

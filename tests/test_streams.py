@@ -79,3 +79,20 @@ def test_enrichment_stream_orders_and_quarantine(spark, sf001, workspace):
     quarantined = record_streams.quarantined(spark, workspace[2])
     rejects = enrichment_jobs.purchase_rejects(spark, sf001)
     assert spark_rows(quarantined) == spark_rows(rejects)
+
+
+def test_row_digests_tell_rows_apart_as_grouping_does(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "a", None), (1, None, 0.0), (None, "a", 0.0), (1, "", 0.0), (1, 'a","x":"', 0.0),
+            (1, "a", float("nan")), (1, "a", float("nan")), (1, "a", 1e-300), (1, "NULL", 0.0)]
+    df = spark.createDataFrame(rows, "id bigint, name string, income double")
+    digests = df.withColumn("digest", record_streams.row_digest(df))
+    assert digests.select("digest").distinct().count() == df.distinct().count() == len(rows) - 2
+
+
+def test_product_lookup_is_prepared_once_for_all_batches(spark, sf001, workspace, monkeypatch):
+    folder, staging, out = workspace
+    stage(folder, "user_records", split_table(spark, sf001, "user_records", staging, 3))
+    calls, prepare = [], record_streams.E.lookup
+    monkeypatch.setattr(record_streams.E, "lookup", lambda *a: calls.append(a) or prepare(*a))
+    record_streams.enrichment_stream(spark, folder, output=out, files_per_batch=1)
+    assert len(glob.glob(f"{out}/orders/batch-*")) == 3 and len(calls) == 1
