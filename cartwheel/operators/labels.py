@@ -56,7 +56,7 @@ class Labels:
     def grid(self, row_kind: str, col_kind: str, row: str, col: str) -> DataFrame:
         """Every pair of an English name of ``row_kind`` with one of ``col_kind``."""
         side = lambda kind, name: F.explode(F.from_json(F.lit(json.dumps(self.names(kind))), "array<string>")).alias(name)
-        return self.spark.range(1).select(side(row_kind, row)).select(row, side(col_kind, col))
+        return self.spark.range(0, 1, 1, 1).select(side(row_kind, row)).select(row, side(col_kind, col))
 
 
 def looked_up(entries: dict[str, str], text: Column) -> Column:
