@@ -20,7 +20,9 @@ def purchased_items(spark: SparkSession, folder: str) -> DataFrame:
     The purchases are written once, without the other columns; numbering the orders
     on what is read back gives each the same number whenever a task runs again.
     """
-    clean = C.clean_records(inputs.records_to_parse(spark, folder))
+    # Made distinct first, the records move once: that shuffle also spreads them for parsing,
+    # and cleaning finds equal ones together.
+    clean = C.clean_records(C.drop_duplicate_rows(C.drop_missing(inputs.records(spark, folder))))
     purchases = E.parse_purchases(clean).select("id", "item_ids", "payment_status", "purchase_date")
     stored = fresh_dir(spark, "purchases")
     write_parquet(purchases, stored)
