@@ -84,13 +84,14 @@ def recommendations(items: DataFrame, related: DataFrame, k: int = 10) -> DataFr
     score of a product is the sum of its closeness to each owned product that lists it;
     ties go to the smaller id, owned products are never offered, and customers without
     candidates have no row.  Owned products travel with the candidates and meet them in
-    one aggregation, and each task ranks before the shuffle, so that a customer with very
-    many products is never gathered.
+    one aggregation.  All rows move once, to the task of their customer, which sums and
+    ranks them; they are at most ``related``'s entries for one customer, and are never
+    gathered in one value.
     """
     owned = items.select("id", "product_id").distinct()
     own = F.array(F.struct("product_id", F.lit(None).cast("double").alias("closeness")))
     every = F.concat(own, F.coalesce("related", F.slice(own, 1, 0)))
-    offers = owned.join(related, "product_id", "left").select("id", F.inline(every))
+    offers = owned.join(related, "product_id", "left").select("id", F.inline(every)).repartition("id")
     scored = offers.groupBy("id", "product_id").agg(
         F.round(F.sum("closeness"), 9).alias("score"), F.bool_or(F.col("closeness").isNull()).alias("owned")
     )

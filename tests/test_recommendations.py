@@ -45,3 +45,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, 2)], "id bigint, product_id bigint")
     assert recommendations(items, related_products(orders)).collect() == []
     assert recommendations(items.limit(0), related_products(orders)).collect() == []
+
+
+def test_candidates_move_once(spark):
+    """They are ten times the purchases, so summing and ranking share one shuffle."""
+    orders = spark.createDataFrame([([(1,), (2,)],)], "items array<struct<id: bigint>>")
+    items = spark.createDataFrame([(1, 2)], "id bigint, product_id bigint")
+    plan = recommendations(items, related_products(orders))._jdf.queryExecution().executedPlan().toString()
+    # The other one makes the purchases distinct.
+    assert plan.count("Exchange hashpartitioning(id#") == 2
