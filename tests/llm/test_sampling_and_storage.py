@@ -144,6 +144,21 @@ def test_written_shards_hold_every_record_once(spark, tmp_path):
     assert all(sorted(part["place"]) == list(range(len(part))) for _, part in index.groupby("shard"))
 
 
+def test_shards_are_written_to_few_files(spark, tmp_path):
+    """However small the pieces are that Spark is told to aim for."""
+    docs = spark.createDataFrame([(i, text(20)) for i in range(2000)], "doc_id long, text string")
+    slot_map = shards.rebalanced(shards.even_map(spark, 8), shards.slot_sizes(docs), 8)
+    aim = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(aim)
+    spark.conf.set(aim, "1k")
+    try:
+        shards.write_shards(docs, slot_map, str(tmp_path / "shards"))
+    finally:
+        spark.conf.set(aim, before)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(tmp_path.rglob("*.parquet"))) <= tasks + 8
+
+
 def test_places_follow_the_order_across_tasks(spark):
     values = DRAW.integers(0, 50, 500).tolist()
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v long")
